@@ -127,3 +127,115 @@ def approx_timing_quantiles(spark: SparkSession, base_dir: str, rank_error: floa
         *GROUP_KEYS, "n",
         F.get("q", 0).alias("p25"), F.get("q", 1).alias("p50"), F.get("q", 2).alias("p75"),
     )
+
+
+# ------------------------------------------------------------ running a script
+
+# Trainer field of each applied setting name; names the trainer has no use for
+# (verbosity, subsample of 1, tree_method, predictor, n_estimators) are ignored.
+SETTING_FIELDS = {
+    "learning_rate": "learning_rate",
+    "max_depth": "max_depth",
+    "max_leaves": "max_leaves",
+    "num_leaves": "max_leaves",
+    "max_bin": "max_bin",
+    "reg_lambda": "reg_lambda",
+    "lambda_l2": "reg_lambda",
+    "alpha": "reg_alpha",
+    "min_child_weight": "min_child_weight",
+    "min_split_loss": "min_split_loss",
+    "scale_pos_weight": "scale_pos_weight",
+    "num_boost_round": "n_rounds",
+}
+_INT_FIELDS = {"max_depth", "max_leaves", "max_bin", "n_rounds"}
+
+
+def script_params(spark: SparkSession, base_dir: str, script: str, objective: str, n_classes: int):
+    """Trainer settings of ``script``: its growth preset with the applied settings of
+    its first configuration (a configuration has a few dozen rows at most)."""
+    from dataclasses import replace
+
+    from arbor.operators.boosting import BINARY_PRESET, LEAFWISE_PRESET, MULTICLASS_PRESET
+    from arbor.plans.settings import resolve
+
+    settings = resolve(read_table(spark, base_dir, "train_settings").where(F.col("script") == script))
+    first = settings.agg(F.min("config_id")).first()[0]
+    applied = settings.where((F.col("config_id") == F.lit(first)) & (F.col("status") == "applied")).collect()
+    leafwise = script.startswith("leaf")
+    base = LEAFWISE_PRESET if leafwise else (MULTICLASS_PRESET if objective == "multiclass" else BINARY_PRESET)
+    changes = {}
+    for row in applied:
+        field = SETTING_FIELDS.get(row["param_name"])
+        if field is None:
+            continue
+        value = float(row["param_value"])
+        changes[field] = int(value) if field in _INT_FIELDS else value
+    if leafwise:
+        changes["max_depth"] = changes.get("max_depth") if changes.get("max_depth", 0) > 0 else None
+    params = replace(base, objective=objective, n_classes=n_classes, **changes)
+    return first, params
+
+
+def run_benchmark_script(
+    spark: SparkSession,
+    base_dir: str,
+    script: str = "level_stock",
+    dataset: str = "dense",
+    n_runs: int = 2,
+    round_limit: int | None = 5,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Prepare ``dataset`` ('dense', 'ranking' or 'categorical'), then train and score
+    ``n_runs`` times with the settings of ``script``, and append one timing row per
+    run and phase to ``<out_dir>/bench_runs`` in the timing-log layout.
+
+    ``round_limit`` caps the configured number of rounds for quick runs; None
+    trains the configured count.
+    """
+    import time
+    import uuid
+    from dataclasses import replace
+
+    from arbor.plans import training as T
+    from arbor.session import job_dir
+
+    folder = out_dir or job_dir(spark, "run_benchmark_script")
+    if dataset == "dense":
+        data, objective = T.dense_data(spark, base_dir), "binary"
+    elif dataset == "ranking":
+        data, objective = T.ranking_data(spark, base_dir), "multiclass"
+    elif dataset == "categorical":
+        data, objective = T.categorical_data(spark, base_dir), "binary"
+    else:
+        raise ValueError(f"unknown dataset {dataset!r}")
+    n_classes = T._n_classes(data) if objective == "multiclass" else 2
+    config_id, params = script_params(spark, base_dir, script, objective, n_classes)
+    if round_limit is not None:
+        params = replace(params, n_rounds=min(params.n_rounds, round_limit))
+    session_id = uuid.uuid4().int >> 65
+    rows = []
+    model = None
+    for phase in ("training", "predict_test"):
+        for run_no in range(1, n_runs + 1):
+            t0 = time.perf_counter()
+            if phase == "training":
+                model = T.fit(data, params)
+            else:
+                T.score_native(data, data.test(), model).write.mode("overwrite").parquet(f"{folder}/scores")
+            rows.append((phase, run_no, time.perf_counter() - t0))
+    log = spark.createDataFrame(rows, "phase string, run_no int, seconds double").select(
+        (F.lit(session_id) * 1000 + F.monotonically_increasing_id()).alias("run_id"),
+        F.lit(session_id).cast("long").alias("session_id"),
+        F.lit(config_id).cast("long").alias("config_id"),
+        F.lit(script).alias("script"),
+        F.lit(dataset).alias("dataset"),
+        "phase",
+        F.lit("spark").alias("machine"),
+        F.lit(spark.sparkContext.master).alias("host"),
+        "run_no",
+        "seconds",
+        F.localtimestamp().alias("recorded_at"),
+        F.localtimestamp().alias("received_at"),
+    )
+    log.coalesce(1).write.mode("append").parquet(f"{folder}/bench_runs")
+    return spark.read.parquet(f"{folder}/bench_runs")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -74,3 +75,38 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Jobs that run Python inside tasks (Arrow kernels, grouped pandas
+    functions) need the package on the executors.  When it is not installed
+    there, the driver zips its copy once per SparkContext and adds it with
+    ``addPyFile`` -- what ``--py-files`` does at submit time.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    _SHIPPED.add(key)
+    import zipfile
+
+    import arbor
+
+    package_dir = os.path.dirname(os.path.abspath(arbor.__file__))
+    if not os.path.isdir(package_dir):
+        return
+    folder = tempfile.mkdtemp(prefix="arbor-pyfiles-")
+    archive = os.path.join(folder, "arbor.zip")
+    root = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for here, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(here, name)
+                    z.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
