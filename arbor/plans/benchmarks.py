@@ -239,3 +239,59 @@ def run_benchmark_script(
     )
     log.coalesce(1).write.mode("append").parquet(f"{folder}/bench_runs")
     return spark.read.parquet(f"{folder}/bench_runs")
+
+
+# Reference SQL (DuckDB, tables as views) stating what the timing-log queries return.
+
+_SESSION_FENCES_SQL = """
+    runs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS copy FROM bench_runs) WHERE copy = 1),
+    groups AS (SELECT DISTINCT session_id, phase FROM runs),
+    ordered AS (
+        SELECT session_id, phase, run_id, seconds,
+               row_number() OVER (PARTITION BY session_id, phase ORDER BY seconds) - 1 AS pos,
+               count(*) OVER (PARTITION BY session_id, phase) AS n
+        FROM runs WHERE seconds IS NOT NULL AND NOT isnan(seconds)
+    ),
+    quartiles AS (
+        SELECT session_id, phase, max(n) AS n,
+               max(seconds) FILTER (WHERE pos = floor(0.25 * n)) AS q1,
+               max(seconds) FILTER (WHERE pos = floor(0.75 * n)) AS q3
+        FROM ordered GROUP BY session_id, phase
+    ),
+    fences AS (
+        SELECT session_id, phase, n, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+        FROM quartiles
+    )
+"""
+
+IQR_FILTERED_MEAN_SQL = f"""
+WITH {_SESSION_FENCES_SQL},
+kept AS (
+    SELECT o.session_id, o.phase, o.seconds
+    FROM ordered o JOIN fences f USING (session_id, phase)
+    WHERE f.n = 1 OR (o.seconds > f.lower_fence AND o.seconds < f.upper_fence)
+)
+SELECT g.session_id, g.phase, CAST(coalesce(f.n, 0) AS BIGINT) AS n,
+       CAST((SELECT count(*) FROM kept k WHERE k.session_id = g.session_id AND k.phase = g.phase) AS BIGINT) AS n_kept,
+       (SELECT avg(k.seconds) FROM kept k WHERE k.session_id = g.session_id AND k.phase = g.phase) AS mean_seconds
+FROM groups g LEFT JOIN fences f USING (session_id, phase)
+"""
+
+TIMING_OUTLIERS_SQL = f"""
+WITH {_SESSION_FENCES_SQL}
+SELECT r.run_id, r.session_id, r.phase, r.run_no, r.seconds, f.lower_fence, f.upper_fence
+FROM runs r JOIN fences f USING (session_id, phase)
+WHERE f.n > 1 AND r.seconds IS NOT NULL AND NOT isnan(r.seconds)
+  AND (r.seconds <= f.lower_fence OR r.seconds >= f.upper_fence)
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH runs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS copy FROM bench_runs) WHERE copy = 1)
+SELECT session_id, phase, any_value(script) AS script, any_value(dataset) AS dataset,
+       any_value(machine) AS machine, any_value(host) AS host,
+       CAST(count(*) AS BIGINT) AS n_runs,
+       CAST(count(*) FILTER (WHERE seconds IS NULL OR isnan(seconds)) AS BIGINT) AS n_missing,
+       min(recorded_at) AS first_at, max(recorded_at) AS last_at,
+       CAST(max(epoch(received_at) - epoch(recorded_at)) AS DOUBLE) AS max_delay_seconds
+FROM runs GROUP BY session_id, phase
+"""

@@ -312,3 +312,39 @@ def bin_features(spark: SparkSession, base_dir: str, max_bin: int = B.DEFAULT_MA
     prepared = PR.prepared_dense(spark, base_dir)
     cuts = B.collect_cuts(B.exact_cuts(B.feature_values(prepared.where(F.col("split") == "train")), max_bin), 28)
     return B.bin_array(prepared, cuts).select("line_id", "split", "bins")
+
+
+# Reference SQL (DuckDB, tables as views) stating what these queries return.
+
+BINARIZE_LABEL_SQL = """
+SELECT flight_id, CAST(CASE WHEN dep_delayed_15min = 'Y' THEN 1 ELSE 0 END AS INTEGER) AS label FROM flights
+"""
+
+FLIGHT_LABEL_VALUES_SQL = """
+SELECT dep_delayed_15min AS raw_value,
+       CAST(CASE WHEN dep_delayed_15min = 'Y' THEN 1 ELSE 0 END AS INTEGER) AS label,
+       CAST(count(*) FILTER (WHERE starts_with(source_file, 'train-')) AS BIGINT) AS n_train,
+       CAST(count(*) FILTER (WHERE starts_with(source_file, 'test-')) AS BIGINT) AS n_test
+FROM flights GROUP BY dep_delayed_15min
+"""
+
+REDELIVERED_FLIGHTS_SQL = """
+SELECT source_file, arg_min(flight_id, line_no) AS first_flight_id, CAST(count(*) AS BIGINT) AS n_copies
+FROM flights
+GROUP BY source_file, month, day_of_month, day_of_week, dep_time, unique_carrier, origin, dest, distance,
+         dep_delayed_15min
+HAVING count(*) >= 2
+"""
+
+HEAD_ROWS_SQL = """
+SELECT line_id, CAST(row_number() OVER (ORDER BY source_file, line_no, line_id) - 1 AS BIGINT) AS row_id
+FROM collider_lines
+QUALIFY row_id < 1500000
+"""
+
+POSITIONAL_SPLIT_SQL = """
+SELECT line_id, row_id, CASE WHEN row_id < 1000000 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT line_id, CAST(row_number() OVER (ORDER BY source_file, line_no, line_id) - 1 AS BIGINT) AS row_id
+      FROM collider_lines)
+WHERE row_id < 1500000
+"""

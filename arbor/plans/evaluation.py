@@ -58,3 +58,53 @@ def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(p1).alias("mean_probability"),
         F.avg(F.when(F.col("label") == 1, 1.0).otherwise(0.0)).alias("observed_rate"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the evaluation queries return.
+
+_USABLE_SCORES_SQL = """
+    SELECT s.*, m.objective, m.n_classes,
+           s.label IS NOT NULL AND s.probs IS NOT NULL
+           AND s.label >= 0 AND s.label < m.n_classes
+           AND len(s.probs) = CASE WHEN m.objective = 'binary' THEN 1 ELSE m.n_classes END
+           AND list_bool_and(list_transform(s.probs, lambda v: v IS NOT NULL AND NOT isnan(v))) AS usable
+    FROM scored_rows s JOIN ensemble_models m USING (model_id)
+"""
+
+LOG_LOSS_SQL = f"""
+WITH u AS ({_USABLE_SCORES_SQL}),
+p AS (
+    SELECT model_id, usable,
+           CASE WHEN usable THEN
+               CASE WHEN objective = 'binary'
+                    THEN CASE WHEN label = 1 THEN probs[1] ELSE 1 - probs[1] END
+                    ELSE probs[label + 1] END
+           END AS p_true
+    FROM u
+)
+SELECT model_id,
+       CAST(count(*) FILTER (WHERE usable) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE NOT usable) AS BIGINT) AS n_rejected,
+       avg(-ln(least(greatest(p_true, 1e-15), 1 - 1e-15))) FILTER (WHERE usable) AS log_loss
+FROM p GROUP BY model_id
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+WITH u AS ({_USABLE_SCORES_SQL})
+SELECT model_id, label AS true_label,
+       CAST(CASE WHEN objective = 'binary' THEN CASE WHEN probs[1] > 0.5 THEN 1 ELSE 0 END
+            ELSE list_position(probs, list_max(probs)) - 1 END AS INTEGER) AS predicted_label,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM u WHERE usable
+GROUP BY ALL
+"""
+
+CALIBRATION_TABLE_SQL = f"""
+WITH u AS ({_USABLE_SCORES_SQL})
+SELECT model_id, CAST(least(floor(10 * probs[1]), 9) AS INTEGER) AS bin,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       avg(probs[1]) AS mean_probability,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM u WHERE usable AND objective = 'binary'
+GROUP BY ALL
+"""

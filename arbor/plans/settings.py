@@ -57,3 +57,34 @@ def settings_rounds_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("n_est").cast("long").alias("n_estimators"),
         F.col("n_round").cast("long").alias("num_boost_round"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the settings queries return.
+
+RESOLVE_TRAIN_SETTINGS_SQL = f"""
+WITH rows AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY config_id, position) AS copy FROM train_settings)
+    WHERE copy = 1
+)
+SELECT config_id, position, param_name, param_value,
+       CASE WHEN param_name NOT IN ({", ".join(repr(n) for n in (*NUMERIC_SETTINGS, *TEXT_SETTINGS))}) THEN 'unknown'
+            WHEN param_name IN ({", ".join(repr(n) for n in NUMERIC_SETTINGS)})
+                 AND NOT regexp_full_match(param_value, '{DECIMAL}') THEN 'invalid'
+            WHEN max(position) OVER (PARTITION BY config_id, param_name) > position THEN 'overridden'
+            ELSE 'applied' END AS status
+FROM rows
+"""
+
+SETTINGS_ROUNDS_MISMATCH_SQL = f"""
+WITH resolved AS ({RESOLVE_TRAIN_SETTINGS_SQL}),
+scripts AS (SELECT DISTINCT config_id, script FROM train_settings),
+per_config AS (
+    SELECT config_id,
+           max(TRY_CAST(param_value AS DOUBLE)) FILTER (WHERE param_name = 'n_estimators') AS n_est,
+           max(TRY_CAST(param_value AS DOUBLE)) FILTER (WHERE param_name = 'num_boost_round') AS n_round
+    FROM resolved WHERE status = 'applied' GROUP BY config_id
+)
+SELECT config_id, script, CAST(n_est AS BIGINT) AS n_estimators, CAST(n_round AS BIGINT) AS num_boost_round
+FROM per_config JOIN scripts USING (config_id)
+WHERE n_est IS NOT NULL AND n_round IS NOT NULL AND n_est <> n_round
+"""

@@ -40,10 +40,11 @@ def _overwrite_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: str, keep_batch: bool = False) -> DataFrame:
     """All rows of a ``foreachBatch`` sink; empty with ``schema`` before the first batch."""
     try:
-        return spark.read.parquet(folder).drop("batch_id")
+        rows = spark.read.parquet(folder)
+        return rows if keep_batch else rows.drop("batch_id")
     except Exception as exc:  # no batch written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
@@ -115,7 +116,9 @@ def running_log_loss(
 
 def log_loss_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     """``(model_id, n_rows, n_rejected, log_loss)`` from the latest running totals."""
-    updates = read_batches(spark, sink_dir, "model_id long, n_rows long, n_rejected long, sum_loss double, batch_id long")
+    updates = read_batches(
+        spark, sink_dir, "model_id long, n_rows long, n_rejected long, sum_loss double, batch_id long", keep_batch=True
+    )
     latest = latest_per_key(updates, ["model_id"])
     return latest.select(
         "model_id", "n_rows", "n_rejected",
@@ -138,10 +141,10 @@ def timing_windows(
     counted in ``n_late`` and not in the statistics.  Each batch writes its
     partial sums per (day of ``recorded_at``, script, dataset, phase).
     """
-    deduped = runs.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["run_id"])
-    lag = F.unix_timestamp(F.col("received_at").cast("timestamp")) - F.unix_timestamp(
-        F.col("recorded_at").cast("timestamp")
-    )
+    # The watermark needs a TIMESTAMP column; the log's times carry no zone.
+    arrival = runs.withColumn("_arrival", F.col("received_at").cast("timestamp"))
+    deduped = arrival.withWatermark("_arrival", "1 hour").dropDuplicatesWithinWatermark(["run_id"])
+    lag = F.timestamp_diff("SECOND", F.col("recorded_at"), F.col("received_at"))
     late = lag >= F.lit(DAY_SECONDS)
     usable = ~late & F.col("seconds").isNotNull() & ~F.isnan("seconds")
     flagged = deduped.select(
@@ -212,5 +215,8 @@ def ingest_rank_archives(
     return _start(archives.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def ingested_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink_dir}/lines").select("archive_id", "member", "line_no", "line")
