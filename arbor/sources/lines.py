@@ -51,18 +51,20 @@ def quarantine_numeric_csv(lines: DataFrame, id_col: str = "line_id") -> DataFra
     )
 
 
-def _checked_rank(lines: DataFrame) -> DataFrame:
+def _checked_rank(lines: DataFrame, n_features: int = P.RANK_FEATURES) -> DataFrame:
     tokens = P.rank_tokens(F.col("line"))
-    return lines.withColumn("_tokens", tokens).withColumn("reason", P.rank_reason(F.col("_tokens")))
+    return lines.withColumn("_tokens", tokens).withColumn("reason", P.rank_reason(F.col("_tokens"), n_features))
 
 
-def scan_ranking_text(lines: DataFrame, id_col: str = "line_id", keep: tuple[str, ...] = ()) -> DataFrame:
+def scan_ranking_text(
+    lines: DataFrame, id_col: str = "line_id", keep: tuple[str, ...] = (), n_features: int = P.RANK_FEATURES
+) -> DataFrame:
     """Valid ranking lines as ``(id, label int, features array<float>)``.
 
     Keys are ignored and values placed by position, so the query id is
     feature 0.  Values are read as double, then narrowed to float32.
     """
-    checked = _checked_rank(lines).where(F.col("reason").isNull())
+    checked = _checked_rank(lines, n_features).where(F.col("reason").isNull())
     return checked.select(
         id_col,
         *keep,
@@ -71,10 +73,10 @@ def scan_ranking_text(lines: DataFrame, id_col: str = "line_id", keep: tuple[str
     )
 
 
-def quarantine_ranking_text(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
+def quarantine_ranking_text(lines: DataFrame, id_col: str = "line_id", n_features: int = P.RANK_FEATURES) -> DataFrame:
     """Invalid ranking lines with the first failing check as ``reason``."""
     return (
-        _checked_rank(lines)
+        _checked_rank(lines, n_features)
         .where(F.col("reason").isNotNull())
         .select(id_col, "source_file", "line_no", "reason")
     )
