@@ -20,7 +20,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbor.operators.rows import number_rows
+from arbor.operators.rows import running_total
 
 DEFAULT_MAX_BIN = 256
 
@@ -34,34 +34,35 @@ def feature_values(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def exact_cuts(values: DataFrame, max_bin: int = DEFAULT_MAX_BIN) -> DataFrame:
-    """``(feature, cut_index, cut)`` from a long ``(feature, value)`` table, by exact sorted positions."""
+    """``(feature, cut_index, cut)`` from a long ``(feature, value)`` table, by exact sorted positions.
+
+    Values are first counted per distinct value, so the shuffle carries one
+    row per distinct value and partition.  A feature with at most ``max_bin``
+    distinct values cuts at each of them but the smallest (its own bin per
+    value).  Otherwise each distinct value covers sorted positions
+    ``[before, before + count)`` -- ``before`` from a distributed running
+    total -- and is a cut when that range holds a target ``floor(n k /
+    max_bin)``, k = 1 .. max_bin - 1: the smallest such k is
+    ``ceil(before max_bin / n)``, the largest ``ceil((last + 1) max_bin / n) - 1``.
+    """
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_value"))
-    stats = counts.groupBy("feature").agg(
-        F.sum("n_value").alias("n"), F.count(F.lit(1)).alias("n_distinct")
+    stats = counts.groupBy("feature").agg(F.sum("n_value").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+    # stats has one row per feature: a bounded broadcast.
+    counts = counts.join(F.broadcast(stats), "feature")
+    few = counts.where(F.col("n_distinct") <= max_bin)
+    few_order = Window.partitionBy("feature").orderBy("value")
+    # At most max_bin values per feature in this window.
+    few_cuts = few.withColumn("_rank", F.row_number().over(few_order)).where(F.col("_rank") > 1).select(
+        "feature", "value"
     )
-    few = stats.where(F.col("n_distinct") <= max_bin).select("feature")
-    many = stats.where(F.col("n_distinct") > max_bin).select("feature", "n")
-
-    # Features with few distinct values: every distinct value but the smallest.
-    few_values = counts.join(F.broadcast(few), "feature", "left_semi")
-    few_ranked = number_rows(few_values, ["value"], partition_by=["feature"], name="_rank")
-    few_cuts = few_ranked.where(F.col("_rank") >= 1).select("feature", "value")
-
-    # Other features: the value at each target position among the sorted repeats.
-    many_values = values.join(F.broadcast(many.select("feature")), "feature", "left_semi")
-    positioned = number_rows(many_values, ["value"], partition_by=["feature"], name="_pos")
-    targets = many.select(
-        "feature",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.lit(max_bin - 1)),
-                lambda k: F.floor(F.col("n") * k / F.lit(max_bin)).cast("long"),
-            )
-        ).alias("_pos"),
-    ).distinct()
-    # targets: at most features x (max_bin - 1) rows, a bounded broadcast.
-    many_cuts = positioned.join(F.broadcast(targets), ["feature", "_pos"]).select("feature", "value").distinct()
-
+    many = counts.where(F.col("n_distinct") > max_bin)
+    covered = running_total(many, ["value"], "n_value", partition_by=["feature"], name="_through")
+    bounds = covered.select(
+        "feature", "value",
+        F.expr(f"greatest((((_through - n_value) * {max_bin}) + n - 1) div n, 1)").alias("_k_min"),
+        F.expr(f"least(((_through * {max_bin}) + n - 1) div n - 1, {max_bin - 1})").alias("_k_max"),
+    )
+    many_cuts = bounds.where(F.col("_k_min") <= F.col("_k_max")).select("feature", "value")
     cuts = few_cuts.unionByName(many_cuts)
     # At most max_bin - 1 cuts per feature, so one window partition per feature is small.
     order = Window.partitionBy("feature").orderBy("value")

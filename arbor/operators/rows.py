@@ -118,3 +118,42 @@ def concat_tagged(parts: dict[str, DataFrame], tag: str = "split") -> DataFrame:
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     assert out is not None, "concat_tagged needs at least one table"
     return out
+
+
+def running_total(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    value: str,
+    partition_by: Sequence[str] = (),
+    name: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the inclusive running sum of ``value`` in ``order_by`` order within
+    each ``partition_by`` group.
+
+    Computed like ``number_rows``: range-partition on the keys so a large
+    group spreads over many partitions, sum within each partition with a
+    window (bounded by the partition), and add the totals of the earlier
+    partitions of the group -- a table of partitions x groups rows.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(partition_by)
+    keys = _cols([*groups, *order_by])
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(n, *keys).withColumn("_arbor_part", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_arbor_part", *groups).orderBy(*_cols(order_by)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = ranged.withColumn("_arbor_local", F.sum(value).over(inside))
+    totals = ranged.groupBy("_arbor_part", *groups).agg(F.sum(value).alias("_arbor_t"))
+    before = Window.partitionBy(*groups).orderBy("_arbor_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_arbor_part", *groups, F.coalesce(F.sum("_arbor_t").over(before), F.lit(0)).alias("_arbor_offset")
+    )
+    # One row per non-empty (partition, group): bounded by partitions x groups.
+    joined = local.join(F.broadcast(offsets), ["_arbor_part", *groups])
+    return joined.withColumn(name, F.col("_arbor_local") + F.col("_arbor_offset")).drop(
+        "_arbor_part", "_arbor_local", "_arbor_offset"
+    )

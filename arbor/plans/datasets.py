@@ -348,3 +348,47 @@ FROM (SELECT line_id, CAST(row_number() OVER (ORDER BY source_file, line_no, lin
       FROM collider_lines)
 WHERE row_id < 1500000
 """
+
+_FLIGHT_CATEGORY_VALUES_SQL = """
+    SELECT flight_id, source_file, 0 AS pos, 'month' AS column_name, month AS value FROM flights
+    UNION ALL SELECT flight_id, source_file, 1, 'day_of_month', day_of_month FROM flights
+    UNION ALL SELECT flight_id, source_file, 2, 'day_of_week', day_of_week FROM flights
+    UNION ALL SELECT flight_id, source_file, 3, 'unique_carrier', unique_carrier FROM flights
+    UNION ALL SELECT flight_id, source_file, 4, 'origin', origin FROM flights
+    UNION ALL SELECT flight_id, source_file, 5, 'dest', dest FROM flights
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH cats AS ({_FLIGHT_CATEGORY_VALUES_SQL}),
+vocab AS (
+    SELECT pos, value, CAST(row_number() OVER (ORDER BY pos, value) - 1 AS INTEGER) AS indicator_id
+    FROM (SELECT DISTINCT pos, value FROM cats WHERE value IS NOT NULL)
+)
+SELECT f.flight_id,
+       CAST(coalesce(list(v.indicator_id ORDER BY v.indicator_id) FILTER (WHERE v.indicator_id IS NOT NULL), [])
+            AS INTEGER[]) AS indicator_ids
+FROM flights f
+LEFT JOIN cats c ON c.flight_id = f.flight_id
+LEFT JOIN vocab v ON v.pos = c.pos AND v.value = c.value
+GROUP BY f.flight_id
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH ordered AS (
+    SELECT flight_id, starts_with(source_file, 'train-') AS is_train,
+           row_number() OVER (PARTITION BY starts_with(source_file, 'train-')
+                              ORDER BY source_file, line_no, flight_id) - 1 AS row_id
+    FROM flights WHERE starts_with(source_file, 'train-') OR starts_with(source_file, 'test-')
+),
+kept AS (SELECT flight_id, is_train FROM ordered WHERE NOT is_train OR row_id < 1000000),
+cats AS (
+    SELECT c.*, k.is_train FROM ({_FLIGHT_CATEGORY_VALUES_SQL}) c JOIN kept k USING (flight_id)
+    WHERE c.value IS NOT NULL
+)
+SELECT column_name, value,
+       CAST(row_number() OVER (ORDER BY min(pos), value) - 1 AS INTEGER) AS indicator_id,
+       column_name || '_' || value AS indicator_name,
+       CAST(count(*) FILTER (WHERE is_train) AS BIGINT) AS n_train,
+       CAST(count(*) FILTER (WHERE NOT is_train) AS BIGINT) AS n_test
+FROM cats GROUP BY column_name, value
+"""

@@ -131,3 +131,25 @@ def test_log_loss_rejects_unusable_rows(spark):
     row = log_loss_by(usable_scores(df), ["model_id"]).first()
     assert (row["n_rows"], row["n_rejected"]) == (1, 5)
     assert row["log_loss"] == pytest.approx(-math.log(0.9))
+
+
+def test_exact_cuts_match_sorted_positions(spark):
+    import numpy as np
+
+    from arbor.operators.binning import exact_cuts
+
+    rng = np.random.default_rng(1)
+    data = {
+        0: rng.integers(0, 1000, 5000).astype(float),  # many distinct values
+        1: rng.integers(0, 7, 300).astype(float),  # few distinct values
+        2: np.round(rng.normal(size=2000), 2),
+    }
+    rows = [(f, float(v)) for f, vals in data.items() for v in vals]
+    got = exact_cuts(spark.createDataFrame(rows, "feature int, value double"), 256).toPandas()
+    for f, vals in data.items():
+        s = np.sort(vals)
+        n, distinct = len(s), np.unique(s)
+        want = list(distinct[1:]) if len(distinct) <= 256 else sorted(set(s[(n * np.arange(1, 256)) // 256]))
+        cuts = got[got.feature == f].sort_values("cut_index")
+        assert list(cuts.cut_index) == list(range(len(want)))
+        assert np.allclose(cuts.cut.to_numpy(), want)
