@@ -295,3 +295,25 @@ SELECT session_id, phase, any_value(script) AS script, any_value(dataset) AS dat
        CAST(max(epoch(received_at) - epoch(recorded_at)) AS DOUBLE) AS max_delay_seconds
 FROM runs GROUP BY session_id, phase
 """
+
+SPEEDUP_BY_BUILD_SQL = f"""
+WITH sessions AS ({IQR_FILTERED_MEAN_SQL}),
+attributes AS (
+    SELECT session_id, any_value(script) AS script, any_value(dataset) AS dataset, any_value(machine) AS machine
+    FROM bench_runs GROUP BY session_id
+),
+per_build AS (
+    SELECT a.dataset, s.phase, a.machine,
+           CASE WHEN ends_with(a.script, '_opt') THEN 'optimised'
+                WHEN ends_with(a.script, '_conv') THEN 'converted' ELSE 'stock' END AS build,
+           avg(s.mean_seconds) AS mean_seconds
+    FROM sessions s JOIN attributes a USING (session_id)
+    WHERE s.mean_seconds IS NOT NULL
+    GROUP BY ALL
+)
+SELECT o.dataset, o.phase, o.machine, o.build, o.mean_seconds, s.mean_seconds AS stock_seconds,
+       s.mean_seconds / o.mean_seconds AS speedup
+FROM per_build o JOIN per_build s
+  ON s.build = 'stock' AND o.dataset = s.dataset AND o.phase = s.phase AND o.machine = s.machine
+WHERE o.build <> 'stock'
+"""

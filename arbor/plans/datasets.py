@@ -392,3 +392,12 @@ SELECT column_name, value,
        CAST(count(*) FILTER (WHERE NOT is_train) AS BIGINT) AS n_test
 FROM cats GROUP BY column_name, value
 """
+
+ASSIGN_ROW_IDS_SQL = """
+SELECT flight_id, CAST(row_number() OVER (ORDER BY source_file, line_no, flight_id) - 1 AS BIGINT) AS row_id
+FROM flights
+"""
+
+UNSEEN_TEST_CATEGORIES_SQL = f"""
+SELECT column_name, value, n_test FROM ({CATEGORY_VOCABULARY_SQL}) WHERE n_train = 0
+"""
