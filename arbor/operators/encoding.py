@@ -30,7 +30,7 @@ FLIGHT_COLUMNS = (
     "dep_delayed_15min",
 )
 # A vocabulary is broadcast only below this many entries; above it the join shuffles.
-MAX_BROADCAST_VOCABULARY = 5_000_000
+MAX_BROADCAST_VOCABULARY = 200_000
 
 
 def binarize_label(value: Column, token: str = "Y") -> Column:
