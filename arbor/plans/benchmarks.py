@@ -212,7 +212,8 @@ def run_benchmark_script(
     config_id, params = script_params(spark, base_dir, script, objective, n_classes)
     if round_limit is not None:
         params = replace(params, n_rounds=min(params.n_rounds, round_limit))
-    session_id = uuid.uuid4().int >> 65
+    # Milliseconds since the epoch, with a random tail against parallel starts.
+    session_id = int(time.time() * 1000) * 100 + uuid.uuid4().int % 100
     rows = []
     model = None
     for phase in ("training", "predict_test"):
@@ -222,9 +223,9 @@ def run_benchmark_script(
                 model = T.fit(data, params)
             else:
                 T.score_native(data, data.test(), model).write.mode("overwrite").parquet(f"{folder}/scores")
-            rows.append((phase, run_no, time.perf_counter() - t0))
-    log = spark.createDataFrame(rows, "phase string, run_no int, seconds double").select(
-        (F.lit(session_id) * 1000 + F.monotonically_increasing_id()).alias("run_id"),
+            rows.append((session_id * 100 + len(rows), phase, run_no, time.perf_counter() - t0))
+    log = spark.createDataFrame(rows, "run_id long, phase string, run_no int, seconds double").select(
+        "run_id",
         F.lit(session_id).cast("long").alias("session_id"),
         F.lit(config_id).cast("long").alias("config_id"),
         F.lit(script).alias("script"),
