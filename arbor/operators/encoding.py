@@ -77,16 +77,20 @@ def build_vocabulary(df: DataFrame, columns: Sequence[str] = FLIGHT_CATEGORIES)
     partition, not one per input row, and the numbering itself is distributed.
     """
     from arbor.operators.rows import number_rows
+    from arbor.session import reliable_checkpoint
 
     distinct = category_values(df.select(*columns), columns).select("column_name", "value").distinct()
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
     ranked = distinct.withColumn("_col_pos", order[F.col("column_name")])
     ids = number_rows(ranked, ["_col_pos", "value"], name="indicator_id")
-    return ids.select(
-        "column_name",
-        "value",
-        F.col("indicator_id").cast("int").alias("indicator_id"),
-        F.concat_ws("_", "column_name", "value").alias("indicator_name"),
+    # Materialised once: every category column's join reads the same small table.
+    return reliable_checkpoint(
+        ids.select(
+            "column_name",
+            "value",
+            F.col("indicator_id").cast("int").alias("indicator_id"),
+            F.concat_ws("_", "column_name", "value").alias("indicator_name"),
+        )
     )
 
 
