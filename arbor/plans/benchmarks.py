@@ -114,6 +114,28 @@ def speedup_by_build(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def warmup_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much slower the first timed run of a session is than its later runs.
+
+    Per (session, phase) with a usable first run (run_no 1) and at least one
+    usable later run: ratio = first seconds / mean of the later runs.  Per
+    (script, dataset, phase, machine): n_sessions, mean_first_seconds,
+    mean_later_seconds and mean_ratio -- a ratio well above 1 says warm-up
+    runs should be left out of the timing.
+    """
+    log = runs(spark, base_dir).where(_usable())
+    per_session = log.groupBy(*SESSION_KEYS, "script", "dataset", "machine").agg(
+        F.max(F.when(F.col("run_no") == 1, F.col("seconds"))).alias("first_seconds"),
+        F.avg(F.when(F.col("run_no") > 1, F.col("seconds"))).alias("later_seconds"),
+    ).where(F.col("first_seconds").isNotNull() & F.col("later_seconds").isNotNull() & (F.col("later_seconds") > 0))
+    return per_session.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.avg("first_seconds").alias("mean_first_seconds"),
+        F.avg("later_seconds").alias("mean_later_seconds"),
+        F.avg(F.col("first_seconds") / F.col("later_seconds")).alias("mean_ratio"),
+    )
+
+
 def approx_timing_quantiles(spark: SparkSession, base_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Approximate quartiles and median of run times per script, dataset, phase and machine.
 
@@ -318,3 +340,22 @@ FROM per_build o JOIN per_build s
   ON s.build = 'stock' AND o.dataset = s.dataset AND o.phase = s.phase AND o.machine = s.machine
 WHERE o.build <> 'stock'
 """
+
+WARMUP_EFFECT_SQL = """
+WITH runs AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id) AS copy FROM bench_runs)
+    WHERE copy = 1 AND seconds IS NOT NULL AND NOT isnan(seconds)
+),
+per_session AS (
+    SELECT session_id, phase, script, dataset, machine,
+           max(seconds) FILTER (WHERE run_no = 1) AS first_seconds,
+           avg(seconds) FILTER (WHERE run_no > 1) AS later_seconds
+    FROM runs GROUP BY session_id, phase, script, dataset, machine
+)
+SELECT script, dataset, phase, machine, CAST(count(*) AS BIGINT) AS n_sessions,
+       avg(first_seconds) AS mean_first_seconds, avg(later_seconds) AS mean_later_seconds,
+       avg(first_seconds / later_seconds) AS mean_ratio
+FROM per_session
+WHERE first_seconds IS NOT NULL AND later_seconds IS NOT NULL AND later_seconds > 0
+GROUP BY script, dataset, phase, machine
+"""

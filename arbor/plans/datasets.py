@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbor.functions import parsing as P
 from arbor.operators import binning as B
 from arbor.operators import encoding as E
 from arbor.operators import rows as R
 from arbor.plans import prepare as PR
-from arbor.session import read_table
+from arbor.session import read_table, reliable_checkpoint
 from arbor.sources import lines as L
 
 LINE_TABLES = ("collider_lines", "rank_lines", "flights")
@@ -314,6 +315,26 @@ def bin_features(spark: SparkSession, base_dir: str, max_bin: int = B.DEFAULT_MA
     return B.bin_array(prepared, cuts).select("line_id", "split", "bins")
 
 
+def feature_drift(spark: SparkSession, base_dir: str, n_bins: int = 10) -> DataFrame:
+    """Population stability index of each ranking feature between train and test rows.
+
+    Bins are the exact ``n_bins``-quantile cuts of the train rows (missing
+    values a bin of their own); a large index flags a feature whose test
+    distribution moved away from what the model was trained on.
+    """
+    from arbor.operators.metrics import population_stability
+
+    prepared = PR.prepared_ranking(spark, base_dir)
+    train_values = B.feature_values(prepared.where(F.col("split") == "train"))
+    cuts = B.collect_cuts(B.exact_cuts(train_values, n_bins), P.RANK_FEATURES)
+    # Materialise the bins: the 137-column bucketing projection is then planned once.
+    binned = reliable_checkpoint(B.bin_array(prepared.select("split", "features"), cuts).select("split", "bins"))
+    drift = population_stability(binned, "bins", "split", "train", "test")
+    return drift.select(F.col("feature").cast("int").alias("feature"), "n_reference", "n_current", "psi").withColumnRenamed(
+        "n_reference", "n_train"
+    ).withColumnRenamed("n_current", "n_test")
+
+
 # Reference SQL (DuckDB, tables as views) stating what these queries return.
 
 BINARIZE_LABEL_SQL = """

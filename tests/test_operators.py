@@ -153,3 +153,16 @@ def test_exact_cuts_match_sorted_positions(spark):
         cuts = got[got.feature == f].sort_values("cut_index")
         assert list(cuts.cut_index) == list(range(len(want)))
         assert np.allclose(cuts.cut.to_numpy(), want)
+
+
+def test_population_stability_of_equal_and_shifted_splits(spark):
+    from arbor.operators.metrics import population_stability
+
+    same = [("train", [b % 4, 0]) for b in range(40)] + [("test", [b % 4, 1]) for b in range(40)]
+    df = spark.createDataFrame(same, "split string, bins array<int>")
+    got = {r.feature: r for r in population_stability(df).collect()}
+    assert got[0].psi == pytest.approx(0.0, abs=1e-12)
+    assert (got[0].n_reference, got[0].n_current) == (40, 40)
+    # Feature 1 moved entirely from bin 0 to bin 1: two bins at shares 1 and the floor.
+    expected = 2 * (1 - 1e-4) * math.log(1 / 1e-4)
+    assert got[1].psi == pytest.approx(expected)
