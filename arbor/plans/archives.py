@@ -81,6 +81,6 @@ def prepare_ranking_archives(spark: SparkSession, base_dir: str, out_dir: str |
         F.col("label").cast("double").alias("label"),
     )
     prepared.write.mode("overwrite").partitionBy("split").parquet(f"{folder}/prepared")
-    return spark.read.parquet(f"{folder}/prepared").select(
+    return spark.read.schema(prepared.schema).parquet(f"{folder}/prepared").select(
         "archive_id", "member", "line_no", "split", "row_id", "features", "label"
     )

@@ -82,8 +82,9 @@ def prepare_dense(
     lines = read_table(spark, base_dir, "collider_lines")
     out = _outputs(spark, "prepare_dense", out_dir, "class_count")
     L.quarantine_numeric_csv(lines).write.mode("overwrite").parquet(out.quarantine)
-    dense_rows(lines, n_train, n_test).write.mode("overwrite").partitionBy("split").parquet(out.prepared)
-    prepared = spark.read.parquet(out.prepared)
+    rows = dense_rows(lines, n_train, n_test)
+    rows.write.mode("overwrite").partitionBy("split").parquet(out.prepared)
+    prepared = spark.read.schema(rows.schema).parquet(out.prepared)
     (
         prepared.where(F.col("split") == "train")
         .agg(F.count_distinct("label").alias("n_classes"))
@@ -133,8 +134,9 @@ def prepare_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = No
     lines = read_table(spark, base_dir, "rank_lines")
     out = _outputs(spark, "prepare_ranking", out_dir, "class_count")
     L.quarantine_ranking_text(lines).write.mode("overwrite").parquet(out.quarantine)
-    ranking_rows(lines).drop("_part").write.mode("overwrite").partitionBy("split").parquet(out.prepared)
-    return spark.read.parquet(out.prepared).select("line_id", "split", "row_id", "features", "label")
+    rows = ranking_rows(lines).drop("_part")
+    rows.write.mode("overwrite").partitionBy("split").parquet(out.prepared)
+    return spark.read.schema(rows.schema).parquet(out.prepared).select("line_id", "split", "row_id", "features", "label")
 
 
 def append_validation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,6 +208,6 @@ def prepare_categorical(
     out = _outputs(spark, "prepare_categorical", out_dir, "vocabulary")
     table.vocabulary.write.mode("overwrite").parquet(out.side)
     table.rows.write.mode("overwrite").partitionBy("split").parquet(out.prepared)
-    return spark.read.parquet(out.prepared).select(
+    return spark.read.schema(table.rows.schema).parquet(out.prepared).select(
         "flight_id", "split", "row_id", "label", "dep_time", "distance", "indicator_ids"
     )
