@@ -139,7 +139,9 @@ def timing_windows(
     ``dropDuplicatesWithinWatermark`` on a watermark over ``received_at``.
     A run received 24 hours or more after it was recorded is late: it is
     counted in ``n_late`` and not in the statistics.  Each batch writes its
-    partial sums per (day of ``recorded_at``, script, dataset, phase).
+    partial sums per (day of ``recorded_at``, script, dataset, phase) to
+    ``<sink>/partials`` and appends the windows that became final to
+    ``<sink>/final``.
     """
     # The watermark needs a TIMESTAMP column; the log's times carry no zone.
     arrival = runs.withColumn("_arrival", F.col("received_at").cast("timestamp"))
@@ -149,28 +151,54 @@ def timing_windows(
     usable = ~late & F.col("seconds").isNotNull() & ~F.isnan("seconds")
     flagged = deduped.select(
         F.window("recorded_at", "1 day")["start"].alias("window_start"),
-        "script", "dataset", "phase", late.alias("late"), usable.alias("usable"), "seconds",
+        "script", "dataset", "phase", late.alias("late"), usable.alias("usable"), "seconds", "received_at",
     )
+    spark = runs.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         partial = batch.groupBy("window_start", "script", "dataset", "phase").agg(
             F.sum(F.when(~F.col("late"), 1).otherwise(0)).cast("long").alias("n_runs"),
             F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("long").alias("n_late"),
             F.sum(F.when(F.col("usable"), F.col("seconds"))).alias("sum_seconds"),
             F.sum(F.when(F.col("usable"), 1).otherwise(0)).cast("long").alias("n_seconds"),
         )
-        _overwrite_batch(partial, sink_dir, batch_id)
+        _overwrite_batch(partial, f"{sink_dir}/partials", batch_id)
+        _finalise_windows(spark, batch, sink_dir, batch_id)
+        batch.unpersist()
 
     return _start(flagged.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def timing_window_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The windows with counted runs, from all written partial sums."""
+def _finalise_windows(spark: SparkSession, batch: DataFrame, sink_dir: str, batch_id: int) -> None:
+    """Append the windows that can no longer receive an on-time run to ``<sink>/final``.
+
+    Arrivals come in ``received_at`` order, so after this batch every on-time
+    run is recorded later than (latest arrival - 24 h): windows ending by then
+    are final.  The cut-off of each batch is kept in ``<sink>/progress`` so a
+    replayed batch writes the same windows again.
+    """
+    latest = batch.agg(F.max("received_at")).first()[0]
+    if latest is None:
+        return
+    progress = read_batches(spark, f"{sink_dir}/progress", "cutoff timestamp_ntz, batch_id long", keep_batch=True)
+    before = progress.where(F.col("batch_id") < batch_id).agg(F.max("cutoff")).first()[0]
+    cutoff = spark.range(1).select(
+        (F.lit(latest).cast("timestamp_ntz") - F.expr("INTERVAL 24 HOURS")).alias("cutoff")
+    )
+    _overwrite_batch(cutoff, f"{sink_dir}/progress", batch_id)
+    cut = cutoff.first()[0]
+    ends = F.col("window_start") + F.expr("INTERVAL 1 DAY")
+    newly = (ends <= F.lit(cut)) & (F.lit(before).isNull() | (ends > F.lit(before)))
     partials = read_batches(
-        spark, sink_dir,
+        spark, f"{sink_dir}/partials",
         "window_start timestamp_ntz, script string, dataset string, phase string, n_runs long, "
-        "n_late long, sum_seconds double, n_seconds long",
-    )
+        "n_late long, sum_seconds double, n_seconds long, batch_id long", keep_batch=True,
+    ).where(F.col("batch_id") <= batch_id)
+    _overwrite_batch(_window_totals(partials.where(newly)), f"{sink_dir}/final", batch_id)
+
+
+def _window_totals(partials: DataFrame) -> DataFrame:
     totals = partials.groupBy("window_start", "script", "dataset", "phase").agg(
         F.sum("n_runs").cast("long").alias("n_runs"),
         F.sum("n_late").cast("long").alias("n_late"),
@@ -183,6 +211,25 @@ def timing_window_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     )
 
 
+def timing_window_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The windows with counted runs, from all written partial sums."""
+    partials = read_batches(
+        spark, f"{sink_dir}/partials",
+        "window_start timestamp_ntz, script string, dataset string, phase string, n_runs long, "
+        "n_late long, sum_seconds double, n_seconds long",
+    )
+    return _window_totals(partials)
+
+
+def final_windows(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Windows as appended when they became final (late runs after that are not in them)."""
+    return read_batches(
+        spark, f"{sink_dir}/final",
+        "window_start timestamp_ntz, script string, dataset string, phase string, n_runs long, "
+        "n_late long, mean_seconds double",
+    )
+
+
 # -------------------------------------------------------- ranking archives
 
 
