@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators.rows import number_rows
-from arbor.session import job_dir, read_table, reliable_checkpoint
+from arbor.session import output_dir, read_table, reliable_checkpoint
 from arbor.sources import archives as A
 from arbor.sources import lines as L
 
@@ -32,7 +32,7 @@ def scan_archive_lines(spark: SparkSession, base_dir: str, out_dir: str | None =
     reason) under ``out_dir`` and returns ``(archive_id, member, line_no, line)``.
     """
     entries = entries_of(read_table(spark, base_dir, "rank_archives"))
-    folder = out_dir or job_dir(spark, "scan_archive_lines")
+    folder = output_dir(spark, out_dir, "scan_archive_lines")
     A.quarantine(entries).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return A.member_lines(entries)
 
@@ -61,7 +61,7 @@ def prepare_ranking_archives(spark: SparkSession, base_dir: str, out_dir: str |
     member and line.  Invalid lines are quarantined with the reason, the
     prepared table is written partitioned by split and returned.
     """
-    folder = out_dir or job_dir(spark, "prepare_ranking_archives")
+    folder = output_dir(spark, out_dir, "prepare_ranking_archives")
     entries = entries_of(read_table(spark, base_dir, "rank_archives"))
     A.quarantine(entries).write.mode("overwrite").parquet(f"{folder}/quarantine_archives")
     lines = ranking_lines_of(entries).withColumn("source_file", F.col("member"))

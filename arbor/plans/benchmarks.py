@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators.metrics import iqr_fences, iqr_filtered_mean as _iqr_mean
-from arbor.session import read_table
+from arbor.session import output_dir, read_table
 
 SESSION_KEYS = ["session_id", "phase"]
 GROUP_KEYS = ["script", "dataset", "phase", "machine"]
@@ -219,9 +219,8 @@ def run_benchmark_script(
     from dataclasses import replace
 
     from arbor.plans import training as T
-    from arbor.session import job_dir
 
-    folder = out_dir or job_dir(spark, "run_benchmark_script")
+    folder = output_dir(spark, out_dir, "run_benchmark_script")
     if dataset == "dense":
         data, objective = T.dense_data(spark, base_dir), "binary"
     elif dataset == "ranking":

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators.metrics import log_loss_by, predicted_class, usable_scores
-from arbor.session import job_dir, read_table
+from arbor.session import output_dir, read_table
 
 
 def scored_with_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def scored_with_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_loss(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Mean cross-entropy per model; rejected rows are written with their reason."""
     usable = scored_with_models(spark, base_dir)
-    folder = quarantine_dir or job_dir(spark, "log_loss_quarantine")
+    folder = output_dir(spark, quarantine_dir, "log_loss_quarantine")
     usable.where(F.col("reason").isNotNull()).select("score_id", "model_id", "row_ref", "reason").write.mode(
         "overwrite"
     ).parquet(folder)

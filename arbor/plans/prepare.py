@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators import encoding as E
 from arbor.operators.rows import file_order, number_rows
-from arbor.session import job_dir, read_table
+from arbor.session import output_dir, read_table
 from arbor.sources import lines as L
 
 DENSE_TRAIN_ROWS = 1_000_000
@@ -62,7 +62,7 @@ class PreparedOutputs:
 
 
 def _outputs(spark: SparkSession, job: str, out_dir: str | None, side: str) -> PreparedOutputs:
-    root = out_dir or job_dir(spark, job)
+    root = output_dir(spark, out_dir, job)
     return PreparedOutputs(root, f"{root}/prepared", f"{root}/quarantine", f"{root}/{side}")
 
 

@@ -110,3 +110,21 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(here, name)
                     z.write(path, os.path.relpath(path, root))
     sc.addPyFile(archive)
+
+
+def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """The folder one run of ``job`` writes to.
+
+    Without ``out_dir`` it is a fresh folder under the checkpoint folder.  A
+    given ``out_dir`` must not hold anything yet: a job only ever replaces
+    what it wrote itself in the same run, never data already at a path it
+    was handed.
+    """
+    if out_dir is None:
+        return job_dir(spark, job)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and (not fs.getFileStatus(path).isDirectory() or len(fs.listStatus(path)) > 0):
+        raise FileExistsError(f"output folder {out_dir} is not empty; give a new folder")
+    return out_dir

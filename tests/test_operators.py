@@ -166,3 +166,16 @@ def test_population_stability_of_equal_and_shifted_splits(spark):
     # Feature 1 moved entirely from bin 0 to bin 1: two bins at shares 1 and the floor.
     expected = 2 * (1 - 1e-4) * math.log(1 / 1e-4)
     assert got[1].psi == pytest.approx(expected)
+
+
+def test_jobs_refuse_a_non_empty_output_folder(spark, scratch):
+    import os
+
+    from arbor.session import output_dir
+
+    assert output_dir(spark, scratch, "job") == scratch  # empty: accepted
+    with open(os.path.join(scratch, "kept.txt"), "w") as fh:
+        fh.write("data that must survive\n")
+    with pytest.raises(FileExistsError):
+        output_dir(spark, scratch, "job")
+    assert os.path.exists(os.path.join(scratch, "kept.txt"))
