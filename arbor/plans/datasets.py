@@ -422,3 +422,55 @@ FROM flights
 UNSEEN_TEST_CATEGORIES_SQL = f"""
 SELECT column_name, value, n_test FROM ({CATEGORY_VOCABULARY_SQL}) WHERE n_train = 0
 """
+
+_DENSE_CHECKED_SQL = rf"""
+    SELECT line_id, source_file, line_no, f,
+           CASE WHEN len(f) <> {P.DENSE_WIDTH} THEN 'width'
+                WHEN NOT regexp_full_match(f[1], '{P.DECIMAL}') THEN 'label'
+                WHEN NOT list_bool_and(list_transform(f[2:{P.DENSE_WIDTH}],
+                         lambda v: regexp_full_match(v, '{P.DECIMAL}') OR v = '' OR lower(v) = 'nan')) THEN 'value'
+           END AS reason
+    FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM collider_lines)
+"""
+
+_RANK_CHECKED_SQL = rf"""
+    SELECT line_id, source_file, line_no, t,
+           CASE WHEN NOT regexp_full_match(t[1], '{P.INTEGER}') THEN 'label'
+                WHEN len(t) - 1 <> {P.RANK_FEATURES} THEN 'width'
+                WHEN NOT list_bool_and(list_transform(t[2:], lambda x: regexp_full_match(x, '{P.RANK_TOKEN}')))
+                     THEN 'token'
+           END AS reason
+    FROM (SELECT *, string_split(regexp_replace(line, '[ \r\n]+$', ''), ' ') AS t FROM rank_lines)
+"""
+
+SCAN_NUMERIC_CSV_SQL = f"""
+SELECT line_id, CAST(f[1] AS FLOAT) AS label,
+       list_transform(f[2:{P.DENSE_WIDTH}],
+                      lambda v: CASE WHEN v = '' OR lower(v) = 'nan' THEN NULL ELSE CAST(v AS FLOAT) END) AS features
+FROM ({_DENSE_CHECKED_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_COLLIDER_LINES_SQL = f"""
+SELECT line_id, source_file, line_no, reason FROM ({_DENSE_CHECKED_SQL}) WHERE reason IS NOT NULL
+"""
+
+SCAN_RANKING_TEXT_SQL = f"""
+SELECT line_id, TRY_CAST(t[1] AS INTEGER) AS label,
+       list_transform(t[2:], lambda x: CAST(CAST(string_split(x, ':')[-1] AS DOUBLE) AS FLOAT)) AS features
+FROM ({_RANK_CHECKED_SQL}) WHERE reason IS NULL
+"""
+
+QUARANTINE_RANK_LINES_SQL = f"""
+SELECT line_id, source_file, line_no, reason FROM ({_RANK_CHECKED_SQL}) WHERE reason IS NOT NULL
+"""
+
+COUNT_RECORDS_SQL = f"""
+SELECT 'collider_lines' AS table_name, source_file, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS n_valid
+FROM ({_DENSE_CHECKED_SQL}) GROUP BY source_file
+UNION ALL
+SELECT 'rank_lines', source_file, CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT)
+FROM ({_RANK_CHECKED_SQL}) GROUP BY source_file
+UNION ALL
+SELECT 'flights', source_file, CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM flights GROUP BY source_file
+"""
