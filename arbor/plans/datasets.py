@@ -474,3 +474,99 @@ FROM ({_RANK_CHECKED_SQL}) GROUP BY source_file
 UNION ALL
 SELECT 'flights', source_file, CAST(count(*) AS BIGINT), CAST(count(*) AS BIGINT) FROM flights GROUP BY source_file
 """
+
+_DENSE_VALID_SQL = f"""
+    SELECT line_id, source_file, line_no, CAST(f[1] AS FLOAT) AS label,
+           list_transform(f[2:{P.DENSE_WIDTH}],
+                          lambda v: CASE WHEN v = '' OR lower(v) = 'nan' THEN NULL ELSE CAST(v AS FLOAT) END) AS features
+    FROM ({_DENSE_CHECKED_SQL}) WHERE reason IS NULL
+"""
+
+PREPARE_DENSE_SQL = f"""
+SELECT line_id, row_id, CASE WHEN row_id < {PR.DENSE_TRAIN_ROWS} THEN 'train' ELSE 'test' END AS split,
+       features, CAST(label AS DOUBLE) AS label
+FROM (SELECT *, CAST(row_number() OVER (ORDER BY source_file, line_no, line_id) - 1 AS BIGINT) AS row_id
+      FROM ({_DENSE_VALID_SQL}))
+WHERE row_id < {PR.DENSE_TRAIN_ROWS + PR.DENSE_TEST_ROWS}
+"""
+
+PREPARE_RANKING_SQL = f"""
+WITH valid AS (
+    SELECT line_id, source_file, line_no, TRY_CAST(t[1] AS INTEGER) AS label,
+           list_transform(t[2:], lambda x: CAST(CAST(string_split(x, ':')[-1] AS DOUBLE) AS FLOAT)) AS features,
+           CASE WHEN starts_with(source_file, 'train-') THEN 0 WHEN starts_with(source_file, 'vali-') THEN 1
+                WHEN starts_with(source_file, 'test-') THEN 2 END AS kind
+    FROM ({_RANK_CHECKED_SQL}) WHERE reason IS NULL
+)
+SELECT line_id, CASE WHEN kind < 2 THEN 'train' ELSE 'test' END AS split,
+       CAST(row_number() OVER (PARTITION BY kind < 2 ORDER BY kind, source_file, line_no, line_id) - 1 AS BIGINT)
+           AS row_id,
+       features, CAST(label AS DOUBLE) AS label
+FROM valid WHERE kind IS NOT NULL
+"""
+
+FEATURE_SUMMARY_SQL = f"""
+WITH long AS (
+    SELECT split, UNNEST(range({P.DENSE_WIDTH - 1})) AS feature, UNNEST(features) AS value
+    FROM ({PREPARE_DENSE_SQL})
+)
+SELECT split, CAST(feature AS INTEGER) AS feature,
+       CAST(count(value) AS BIGINT) AS n_present, CAST(count(*) - count(value) AS BIGINT) AS n_missing,
+       min(CAST(value AS DOUBLE)) AS min_value, max(CAST(value AS DOUBLE)) AS max_value,
+       avg(CAST(value AS DOUBLE)) AS mean_value
+FROM long GROUP BY split, feature
+"""
+
+TRAIN_TEST_OVERLAP_SQL = f"""
+WITH p AS ({PREPARE_DENSE_SQL}),
+train AS (SELECT label, features, count(*) AS n FROM p WHERE split = 'train' GROUP BY label, features)
+SELECT t.line_id, CAST(tr.n AS BIGINT) AS n_train_copies
+FROM p t JOIN train tr ON t.label = tr.label AND t.features IS NOT DISTINCT FROM tr.features
+WHERE t.split = 'test'
+"""
+
+QUERY_GROUP_SIZES_SQL = f"""
+WITH p AS (SELECT split, CAST(features[1] AS BIGINT) AS qid, CAST(label AS INTEGER) AS grade
+           FROM ({PREPARE_RANKING_SQL}))
+SELECT split, qid, CAST(count(*) AS BIGINT) AS n_lines,
+       [CAST(count(*) FILTER (WHERE grade = 0) AS BIGINT), CAST(count(*) FILTER (WHERE grade = 1) AS BIGINT),
+        CAST(count(*) FILTER (WHERE grade = 2) AS BIGINT), CAST(count(*) FILTER (WHERE grade = 3) AS BIGINT),
+        CAST(count(*) FILTER (WHERE grade = 4) AS BIGINT)] AS grade_counts,
+       max(grade) AS max_grade
+FROM p GROUP BY split, qid
+"""
+
+_KEPT_FLIGHT_LABELS_SQL = f"""
+    SELECT split, CAST(CASE WHEN dep_delayed_15min = 'Y' THEN 1 ELSE 0 END AS DOUBLE) AS label
+    FROM (SELECT *, CASE WHEN starts_with(source_file, 'train-') THEN 'train'
+                         WHEN starts_with(source_file, 'test-') THEN 'test' END AS split,
+                 row_number() OVER (PARTITION BY starts_with(source_file, 'train-')
+                                    ORDER BY source_file, line_no, flight_id) - 1 AS row_id
+          FROM flights)
+    WHERE split = 'test' OR (split = 'train' AND row_id < {PR.CATEGORICAL_TRAIN_ROWS})
+"""
+
+_PREPARED_LABELS_SQL = f"""
+    SELECT 'dense' AS dataset, split, label FROM ({PREPARE_DENSE_SQL})
+    UNION ALL SELECT 'ranking', split, label FROM ({PREPARE_RANKING_SQL})
+    UNION ALL SELECT 'categorical', split, label FROM ({_KEPT_FLIGHT_LABELS_SQL})
+"""
+
+CLASS_BALANCE_SQL = f"""
+SELECT dataset, split, label, CAST(count(*) AS BIGINT) AS n_rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY dataset, split) AS share
+FROM ({_PREPARED_LABELS_SQL}) GROUP BY dataset, split, label
+"""
+
+INFER_TASK_SQL = f"""
+WITH stats AS (
+    SELECT dataset, count(DISTINCT label) AS n, min(label) AS lo, max(label) AS hi,
+           bool_and(label = floor(label)) AS whole
+    FROM ({_PREPARED_LABELS_SQL}) WHERE split = 'train' AND label IS NOT NULL GROUP BY dataset
+),
+names AS (SELECT * FROM (VALUES ('dense'), ('ranking'), ('categorical')) v(dataset))
+SELECT d.dataset, CAST(coalesce(s.n, 0) AS BIGINT) AS n_classes,
+       CASE WHEN s.n IS NULL OR s.n < 2 OR NOT (s.lo = 0 AND s.hi = s.n - 1 AND s.whole) THEN 'invalid'
+            WHEN s.n = 2 THEN 'binary' ELSE 'multiclass' END AS objective
+FROM names d LEFT JOIN stats s USING (dataset)
+"""
