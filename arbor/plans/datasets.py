@@ -570,3 +570,33 @@ SELECT d.dataset, CAST(coalesce(s.n, 0) AS BIGINT) AS n_classes,
             WHEN s.n = 2 THEN 'binary' ELSE 'multiclass' END AS objective
 FROM names d LEFT JOIN stats s USING (dataset)
 """
+
+SEPARATE_LABEL_SQL = f"""
+SELECT line_id, label, features FROM ({_DENSE_VALID_SQL})
+"""
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT flight_id, [CAST(dep_time AS FLOAT), CAST(distance AS FLOAT)] AS features FROM flights
+"""
+
+APPEND_ROWS_SQL = f"""
+WITH valid AS (
+    SELECT line_id, source_file, line_no,
+           CASE WHEN starts_with(source_file, 'train-') THEN 'train'
+                WHEN starts_with(source_file, 'vali-') THEN 'vali' END AS part
+    FROM ({_RANK_CHECKED_SQL}) WHERE reason IS NULL
+)
+SELECT line_id, part,
+       CAST(row_number() OVER (ORDER BY part = 'vali', source_file, line_no, line_id) - 1 AS BIGINT) AS row_id
+FROM valid WHERE part IS NOT NULL
+"""
+
+CONCAT_TAGGED_SQL = f"""
+SELECT flight_id, split, CAST(row_id AS BIGINT) AS row_id
+FROM (SELECT *, CASE WHEN starts_with(source_file, 'train-') THEN 'train'
+                     WHEN starts_with(source_file, 'test-') THEN 'test' END AS split,
+             row_number() OVER (PARTITION BY starts_with(source_file, 'train-')
+                                ORDER BY source_file, line_no, flight_id) - 1 AS row_id
+      FROM flights WHERE starts_with(source_file, 'train-') OR starts_with(source_file, 'test-'))
+WHERE split = 'test' OR row_id < {PR.CATEGORICAL_TRAIN_ROWS}
+"""
