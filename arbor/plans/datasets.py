@@ -600,3 +600,40 @@ FROM (SELECT *, CASE WHEN starts_with(source_file, 'train-') THEN 'train'
       FROM flights WHERE starts_with(source_file, 'train-') OR starts_with(source_file, 'test-'))
 WHERE split = 'test' OR row_id < {PR.CATEGORICAL_TRAIN_ROWS}
 """
+
+QUANTILE_BINS_SQL = f"""
+WITH p AS ({PREPARE_DENSE_SQL}),
+long AS (SELECT UNNEST(range({P.DENSE_WIDTH - 1})) AS feature, UNNEST(features) AS value FROM p WHERE split = 'train'),
+c AS (SELECT CAST(feature AS INTEGER) AS feature, CAST(value AS DOUBLE) AS value FROM long
+      WHERE value IS NOT NULL AND NOT isnan(value)),
+stats AS (SELECT feature, count(*) AS n, count(DISTINCT value) AS nd FROM c GROUP BY feature),
+few_cuts AS (
+    SELECT feature, value FROM (
+        SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS r
+        FROM (SELECT DISTINCT c.feature, c.value FROM c JOIN stats s USING (feature) WHERE s.nd <= {B.DEFAULT_MAX_BIN})
+    ) WHERE r > 1
+),
+ranked AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS pos FROM c),
+targets AS (SELECT feature, n, UNNEST(range(1, {B.DEFAULT_MAX_BIN})) AS k FROM stats WHERE nd > {B.DEFAULT_MAX_BIN}),
+many_cuts AS (
+    SELECT DISTINCT r.feature, r.value FROM ranked r JOIN targets t
+    ON r.feature = t.feature AND r.pos = (t.n * t.k) // {B.DEFAULT_MAX_BIN}
+)
+SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS cut_index,
+       value AS cut
+FROM (SELECT * FROM few_cuts UNION ALL SELECT * FROM many_cuts)
+"""
+
+BIN_FEATURES_SQL = f"""
+WITH cuts AS ({QUANTILE_BINS_SQL}),
+p AS ({PREPARE_DENSE_SQL}),
+long AS (SELECT line_id, split, UNNEST(range({P.DENSE_WIDTH - 1})) AS feature, UNNEST(features) AS value FROM p),
+b AS (
+    SELECT l.line_id, l.split, l.feature,
+           CASE WHEN l.value IS NULL OR isnan(l.value) THEN -1
+                ELSE (SELECT count(*) FROM cuts c WHERE c.feature = l.feature AND c.cut <= CAST(l.value AS DOUBLE))
+           END AS bin
+    FROM long l
+)
+SELECT line_id, split, list(CAST(bin AS INTEGER) ORDER BY feature) AS bins FROM b GROUP BY line_id, split
+"""
