@@ -637,3 +637,35 @@ b AS (
 )
 SELECT line_id, split, list(CAST(bin AS INTEGER) ORDER BY feature) AS bins FROM b GROUP BY line_id, split
 """
+
+PREPARE_CATEGORICAL_SQL = f"""
+WITH numbered AS (
+    SELECT *, CASE WHEN starts_with(source_file, 'train-') THEN 'train'
+                   WHEN starts_with(source_file, 'test-') THEN 'test' END AS split,
+           CAST(row_number() OVER (PARTITION BY starts_with(source_file, 'train-')
+                                   ORDER BY source_file, line_no, flight_id) - 1 AS BIGINT) AS row_id
+    FROM flights WHERE starts_with(source_file, 'train-') OR starts_with(source_file, 'test-')
+),
+kept AS (SELECT * FROM numbered WHERE split = 'test' OR row_id < {PR.CATEGORICAL_TRAIN_ROWS}),
+vocab AS (SELECT column_name, value, indicator_id FROM ({CATEGORY_VOCABULARY_SQL})),
+cats AS ({_FLIGHT_CATEGORY_VALUES_SQL})
+SELECT k.flight_id, k.split, k.row_id,
+       CAST(CASE WHEN k.dep_delayed_15min = 'Y' THEN 1 ELSE 0 END AS INTEGER) AS label, k.dep_time, k.distance,
+       CAST(coalesce(list(v.indicator_id ORDER BY v.indicator_id) FILTER (WHERE v.indicator_id IS NOT NULL), [])
+            AS INTEGER[]) AS indicator_ids
+FROM kept k
+LEFT JOIN cats c ON c.flight_id = k.flight_id
+LEFT JOIN vocab v ON v.column_name = c.column_name AND v.value = c.value
+GROUP BY k.flight_id, k.split, k.row_id, k.dep_delayed_15min, k.dep_time, k.distance
+"""
+
+SPARSE_FEATURE_VECTORS_SQL = f"""
+WITH p AS ({PREPARE_CATEGORICAL_SQL}),
+size AS (SELECT count(*) AS n FROM ({CATEGORY_VOCABULARY_SQL}))
+SELECT flight_id, split, CAST(2 + size.n AS INTEGER) AS size,
+       CAST(list_concat([0, 1], list_transform(indicator_ids, lambda i: i + 2)) AS INTEGER[]) AS indices,
+       CAST(list_concat([coalesce(CAST(dep_time AS FLOAT), CAST('nan' AS FLOAT)),
+                         coalesce(CAST(distance AS FLOAT), CAST('nan' AS FLOAT))],
+                        list_transform(indicator_ids, lambda i: CAST(1.0 AS FLOAT))) AS FLOAT[]) AS "values"
+FROM p, size
+"""
