@@ -358,3 +358,17 @@ FROM per_session
 WHERE first_seconds IS NOT NULL AND later_seconds IS NOT NULL AND later_seconds > 0
 GROUP BY script, dataset, phase, machine
 """
+
+BENCHMARK_REPORT_SQL = f"""
+WITH sessions AS ({IQR_FILTERED_MEAN_SQL}),
+attributes AS (
+    SELECT session_id, phase, any_value(script) AS script, any_value(dataset) AS dataset,
+           any_value(machine) AS machine
+    FROM bench_runs GROUP BY session_id, phase
+)
+SELECT a.script, a.dataset, s.phase, a.machine,
+       CAST(count(s.mean_seconds) AS BIGINT) AS n_sessions, avg(s.mean_seconds) AS mean_seconds,
+       min(s.mean_seconds) AS best_seconds, CAST(sum(s.n) AS BIGINT) AS n_runs
+FROM sessions s JOIN attributes a USING (session_id, phase)
+GROUP BY a.script, a.dataset, s.phase, a.machine
+"""
