@@ -70,7 +70,7 @@ def _with_grams(urls: DataFrame) -> DataFrame:
     return urls.withColumn("_grams", F.concat(*_grams(host, "h"), *_grams(path, "p")))
 
 
-def train_url_model(labelled: DataFrame, regularisation: float = 0.01, block_from: float = 0.7) -> PipelineModel:
+def train_url_model(labelled: DataFrame, regularisation: float = 0.0002, block_from: float = 0.7) -> PipelineModel:
     """Fit the n-gram model on ``labelled`` (url, label: 1 for block); rows without a label are left out.
 
     A URL is blocked from probability ``block_from`` on, so hosts that resemble
