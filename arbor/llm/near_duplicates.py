@@ -16,7 +16,7 @@ similarity (Jaccard) of 0.8 on; a class is everything connected by such links.
 
 Words are separated by ASCII white space.  A text of fewer than five words is
 one shingle; empty and null texts are copies of each other.  Rows that repeat
-an id count as one document with several texts.
+an id count as one document with several texts; rows without an id have no class.
 """
 
 from __future__ import annotations
@@ -209,7 +209,7 @@ def link_texts(members: DataFrame, sets: DataFrame, least: float = LEAST_SIMILAR
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row (doc_id, class_id) per document id; class_id is the smallest id of its class."""
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
     signed = reliable_checkpoint(docs.mapInArrow(_signed, "doc_id long, digest binary, keys array<long>"))
     kept = signed.groupBy("digest").agg(F.min("doc_id").alias("node"))
     members = reliable_checkpoint(_members(signed, kept))
@@ -223,6 +223,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each near-duplicate class, that of the smallest id; rows without an id all stay."""
+    kept = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+
+
 def classify_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: doc_id and class_id."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"))

@@ -240,6 +240,12 @@ def score_toxicity(text: Column, index: ExampleIndex, spark: SparkSession) -> Co
     return F.arrow_udf(judge, SCORE_TYPE).asNondeterministic()(text)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` that score below ``limit``."""
+    score = score_toxicity(F.col("text"), build_index(docs, labels), docs.sparkSession)
+    return docs.withColumn("_judged", score).where(F.col("_judged.score") < limit).drop("_judged")
+
+
 def held_out(doc_id: Column) -> Column:
     """One document in five, whose label is never learned."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
