@@ -8,11 +8,12 @@ similarity (Jaccard) of 0.8 on; a class is everything connected by such links.
    whose rate is its count, arrivals fall into random registers, each register
    keeps its earliest shingle, and a process stops once it is later than all
    registers.  Equal registers estimate the similarity of the weighted texts.
-3. Texts that agree in a band of registers share a bucket.  In each bucket one
-   member, then more and more of them, is compared with all that do not belong
-   to its class yet, until the bucket is a single class or every pair has been
-   seen.  So large groups need few comparisons and no link is lost.
-4. Each candidate pair is verified on the shingles themselves.
+3. Texts that agree in a band of registers share a bucket.  In each bucket the
+   member that meets most others over all its bands is compared with the rest,
+   which settles most buckets.
+4. Buckets that still hold several classes are compared as a whole, block by
+   block, so no link is lost, and only links that join classes leave a block.
+   All comparisons are made on the shingles themselves.
 
 Words are separated by ASCII white space.  A text of fewer than five words is
 one shingle; empty and null texts are copies of each other.  Rows that repeat
@@ -35,7 +36,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
-COMPARED_FIRST, COMPARED_GROWTH = 8, 8
+BLOCK_TEXTS = 256
+SHINGLES_AT_ONCE = 1 << 14
 CACHED_WORDS = 200_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 ODD = np.random.default_rng(5).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -157,54 +159,85 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 def _members(signed: DataFrame, kept: DataFrame) -> DataFrame:
-    """(bucket, node, turn, size) of all buckets that hold more than one text; ``turn`` orders members."""
+    """(bucket, node, turn, size, first) of all buckets that hold more than one text.
+
+    ``turn`` orders the members at random, ``first`` is the turn of the member
+    that shares most buckets with others.
+    """
     rows = signed.join(kept.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("node"), F.explode("keys").alias("bucket")).distinct()
     turn = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min(turn).alias("first")).where("size > 1")
-    return rows.join(sizes, "bucket").select("bucket", "node", turn.alias("turn"), "size", "first")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = reliable_checkpoint(rows.join(sizes, "bucket").withColumn("turn", turn))
+    met = shared.groupBy("node").agg(F.sum("size").alias("met"))
+    first = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "turn"))["turn"].alias("first"))
+    return shared.join(first, "bucket").select("bucket", "node", "turn", "size", "first")
+
+
+def _all_links(least: float):
+    """Compare all texts of a group and return links that span its classes."""
+    def run(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint32) for x in group["shingles"].to_pylist()]
+        roots, sizes = group["root"].to_numpy(), np.array([len(x) for x in sets])
+        _, places, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(sets)), sizes)
+        shared = uses[places] > 1
+        _, places = np.unique(places[shared], return_inverse=True)
+        order = np.argsort(places, kind="stable")
+        places, owners = places[order], owners[shared][order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for start in range(0, int(places[-1]) + 1 if len(places) else 0, SHINGLES_AT_ONCE):
+            low, high = np.searchsorted(places, [start, start + SHINGLES_AT_ONCE])
+            holds = np.zeros((len(sets), SHINGLES_AT_ONCE if high < len(places) else int(places[-1]) + 1 - start), np.float32)
+            holds[owners[low:high], places[low:high] - start] = 1
+            common += holds @ holds.T
+        linked = common >= least * (sizes[:, None] + sizes - common) - 1e-3
+        linked |= roots[:, None] == roots
+        lowest = roots
+        while True:
+            lower = np.where(linked, lowest, np.iinfo(np.int64).max).min(axis=1)
+            if (lower == lowest).all():
+                break
+            lowest = lower
+        joined = lowest != roots
+        return pa.table({"a": roots[joined], "b": lowest[joined]})
+    return run
+
+
+def _merge(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (node, root) after joining the roots that ``links`` (a, b) connect."""
+    links = reliable_checkpoint(links.distinct())
+    if links.isEmpty():
+        return classes
+    tops = connected(links).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return reliable_checkpoint(
+        classes.join(tops, "root", "left").select("node", F.coalesce("top", "root").alias("root")))
 
 
 def link_texts(members: DataFrame, sets: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """(node, root) of all texts in ``members`` after verifying candidate pairs on ``sets``."""
+    """(node, root) of all texts in ``members`` after verifying candidates on ``sets``."""
     similarity = F.arrow_udf(_similarity, "double")
-    classes = reliable_checkpoint(members.select("node").distinct().withColumn("root", F.col("node")))
-    # Members up to a share of the turns compare themselves with all later ones.
-    reach, done = None, False
-    while not done:
-        placed = members.join(classes, "node")
-        if reach is None:
-            compares = F.col("turn") == F.col("first")
-        else:
-            placed = placed.join(
-                placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                .where("low < high").select("bucket"), "bucket")
-            before = reach / COMPARED_GROWTH if reach > COMPARED_FIRST else 0
-            compares = (F.col("turn") != F.col("first")) & (F.col("turn") * F.col("size") >= before) & (
-                F.col("turn") * F.col("size") < reach)
-            if placed.where(F.col("size") > before).isEmpty():
-                break
-        heads = placed.where(compares).select(
-            "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("turn").alias("turn_a"))
-        pairs = (
-            heads.join(placed, "bucket")
-            .where((F.col("turn") >= F.col("turn_a")) & (F.col("root") != F.col("root_a")))
-            .select("a", F.col("node").alias("b"), "root_a", F.col("root").alias("root_b")).distinct()
-        )
-        links = (
-            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .where(similarity("of_a", "of_b") >= least)
-            .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
-        )
-        links = reliable_checkpoint(links)
-        if not links.isEmpty():
-            merged = connected(links)
-            classes = reliable_checkpoint(
-                classes.join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
-                .select("node", F.coalesce("top", "root").alias("root")))
-        reach = COMPARED_FIRST if reach is None else reach * COMPARED_GROWTH
-    return classes
+    classes = members.select("node").distinct().withColumn("root", F.col("node"))
+    heads = members.where("turn = first").select("bucket", F.col("node").alias("a"))
+    pairs = heads.join(members, "bucket").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+    links = (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .where(similarity("of_a", "of_b") >= least).select("a", "b")
+    )
+    classes = _merge(classes, links)
+
+    placed = members.where("size > 2").join(classes, "node")
+    several = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("size") / BLOCK_TEXTS)
+    own = F.floor(F.col("turn") * blocks)
+    dealt = (
+        placed.join(several.select("bucket"), "bucket")
+        .select("bucket", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+        .select("bucket", "node", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    rest = dealt.join(sets, "node").groupBy("bucket", "i", "j").applyInArrow(_all_links(least), "a long, b long")
+    return _merge(classes, rest)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
