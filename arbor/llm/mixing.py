@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arbor.session import read_table
+from arbor.session import read_table, reliable_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -137,6 +137,6 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeats counted).
     """
     docs = read_table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = reliable_checkpoint(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     return take_copies(sized, "doc_id", F.col("size")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
