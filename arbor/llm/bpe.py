@@ -31,7 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 LEAF_BYTES = 32
-CACHED_PIECES = 200_000
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 50_000
 NO_RANK = 1 << 60
 
 
@@ -68,7 +69,7 @@ class TreeTokenizer:
         key = (left, right)
         known = self._apart.get(key)
         if known is None:
-            if len(self._apart) >= CACHED_PIECES:
+            if len(self._apart) >= CACHED_PAIRS:
                 self._apart.clear()
             known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
             self._apart[key] = known
@@ -150,10 +151,11 @@ def encode(text: Column, rank_file) -> Column:
     def encode_batch(texts: pa.Array) -> pa.Array:
         pieces = _loaded(rank_file.value)[1]
         split = regex.compile(SPLIT_PATTERN).findall
-        encoded = [b"".join(map(pieces.__getitem__, split(t.as_py() or ""))) for t in texts]
-        offsets = np.cumsum([0] + [len(e) // 4 for e in encoded], dtype=np.int64)
-        values = pa.array(np.frombuffer(b"".join(encoded), dtype="<i4"))
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
+        encoded, offsets = bytearray(), [0]
+        for text in texts:
+            encoded += b"".join(map(pieces.__getitem__, split(text.as_py() or "")))
+            offsets.append(len(encoded) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(encoded, dtype="<i4")))
 
     # Marked so that Spark runs it once where several columns derive from the ids.
     return F.arrow_udf(encode_batch, "array<int>").asNondeterministic()(text)
