@@ -25,12 +25,13 @@ RANK_FEATURES = 137
 
 
 def _full(pattern: str) -> str:
-    return f"^(?:{pattern})$"
+    # \z, unlike $, does not match before a final line break.
+    return rf"\A(?:{pattern})\z"
 
 
 def dense_fields(line: Column) -> Column:
     """The comma-separated fields of a numeric CSV line, one trailing CR dropped."""
-    return F.split(F.regexp_replace(line, "\r$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, "\r\\z", ""), ",", -1)
 
 
 def dense_reason(fields: Column, width: int = DENSE_WIDTH) -> Column:
@@ -60,7 +61,7 @@ def dense_values(fields: Column) -> Column:
 
 def rank_tokens(line: Column) -> Column:
     """Tokens of a ranking line: spaces, CR and LF stripped on the right, split on single spaces."""
-    return F.split(F.regexp_replace(line, "[ \r\n]+$", ""), " ", -1)
+    return F.split(F.regexp_replace(line, "[ \r\n]+\\z", ""), " ", -1)
 
 
 def rank_reason(tokens: Column, n_features: int = RANK_FEATURES) -> Column:

@@ -98,6 +98,7 @@ def bin_array(df: DataFrame, cut_lists: list[list[float]], features: str = "feat
     """Replace the feature array by bin numbers under ``cut_lists``.
 
     Uses ``Bucketizer`` (a JVM binary search per value); null and NaN get -1.
+    Adding 0.0 turns -0.0 into 0.0, which the search would place below a cut at 0.
     Values below the first cut fall in bin 0, above the last in the last bin.
     """
     n = len(cut_lists)
@@ -106,7 +107,7 @@ def bin_array(df: DataFrame, cut_lists: list[list[float]], features: str = "feat
     with_cols = df.select(
         "*",
         *[
-            F.coalesce(F.get(features, i).cast("double"), F.lit(float("nan"))).alias(tmp_in[i])
+            F.coalesce(F.get(features, i).cast("double") + F.lit(0.0), F.lit(float("nan"))).alias(tmp_in[i])
             for i in range(n)
         ],
     )

@@ -29,8 +29,6 @@ FLIGHT_COLUMNS = (
     "distance",
     "dep_delayed_15min",
 )
-# A vocabulary is broadcast only below this many entries; above it the join shuffles.
-MAX_BROADCAST_VOCABULARY = 200_000
 
 
 def binarize_label(value: Column, token: str = "Y") -> Column:
@@ -98,27 +96,22 @@ def one_hot_ids(
     df: DataFrame,
     vocabulary: DataFrame,
     columns: Sequence[str] = FLIGHT_CATEGORIES,
-    vocabulary_size: int | None = None,
     name: str = "indicator_ids",
 ) -> DataFrame:
     """Add ``name``: the ascending ids of each row's non-null category values.
 
     Each category column is looked up with its own join against its slice of
-    the vocabulary.  While the vocabulary is below the broadcast limit these
-    are broadcast hash joins, so encoding needs no shuffle of the rows at all;
-    above it Spark falls back to shuffled joins.  Ids of earlier columns are
+    the vocabulary.  Spark broadcasts a slice that is small enough, so that
+    encoding needs no shuffle of the rows, and shuffles otherwise.  Ids of earlier columns are
     smaller, so the array built in column order is already ascending.  A row
     whose categories are all null gets an empty array.
     """
-    size = vocabulary_size if vocabulary_size is not None else vocabulary.count()
     out = df
     id_cols = []
     for i, c in enumerate(columns):
         slice_ = vocabulary.where(F.col("column_name") == F.lit(c)).select(
             F.col("value").alias(f"_v{i}"), F.col("indicator_id").alias(f"_id{i}")
         )
-        if size <= MAX_BROADCAST_VOCABULARY:
-            slice_ = F.broadcast(slice_)
         out = out.join(slice_, F.col(c).cast("string") == F.col(f"_v{i}"), "left").drop(f"_v{i}")
         id_cols.append(f"_id{i}")
     ids = F.filter(F.array(*[F.col(x) for x in id_cols]), lambda x: x.isNotNull())

@@ -12,8 +12,8 @@ task.  ``number_rows`` therefore numbers rows the way a distributed sort does:
 3. materialise with a reliable checkpoint, so every later use sees the same
    positions even after a lost executor;
 4. count rows per (partition, group) -- a table bounded by
-   partitions x groups -- turn the counts into offsets, and add them back
-   through a broadcast join.
+   partitions x groups -- turn the counts into offsets, and join them back;
+   Spark broadcasts them where they are small.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def number_rows(
         F.coalesce(F.sum("_arbor_n").over(before), F.lit(0)).alias("_arbor_offset"),
     )
     # One row per non-empty (partition, group): bounded by partitions x groups.
-    joined = tagged.join(F.broadcast(offsets), ["_arbor_part", *groups])
+    joined = tagged.join(offsets, ["_arbor_part", *groups])
     return joined.withColumn(
         name, F.col("_arbor_offset") + F.col("_arbor_pos") - F.col("_arbor_first")
     ).drop("_arbor_tag", "_arbor_part", "_arbor_pos", "_arbor_first", "_arbor_offset")
@@ -153,7 +153,7 @@ def running_total(
         "_arbor_part", *groups, F.coalesce(F.sum("_arbor_t").over(before), F.lit(0)).alias("_arbor_offset")
     )
     # One row per non-empty (partition, group): bounded by partitions x groups.
-    joined = local.join(F.broadcast(offsets), ["_arbor_part", *groups])
+    joined = local.join(offsets, ["_arbor_part", *groups])
     return joined.withColumn(name, F.col("_arbor_local") + F.col("_arbor_offset")).drop(
         "_arbor_part", "_arbor_local", "_arbor_offset"
     )

@@ -182,7 +182,7 @@ def categorical_rows(flights: DataFrame, n_train: int = CATEGORICAL_TRAIN_ROWS)
     kept = reliable_checkpoint(kept_flights(flights, n_train))
     vocabulary = E.build_vocabulary(kept)
     size = vocabulary.count()
-    encoded = E.one_hot_ids(kept, vocabulary, vocabulary_size=size)
+    encoded = E.one_hot_ids(kept, vocabulary)
     rows = encoded.select(
         "flight_id",
         "split",

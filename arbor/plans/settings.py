@@ -29,7 +29,7 @@ def resolve(settings: DataFrame) -> DataFrame:
     later = F.max("position").over(Window.partitionBy("config_id", "param_name"))
     status = (
         F.when(~name.isin(*NUMERIC_SETTINGS, *TEXT_SETTINGS), F.lit("unknown"))
-        .when(name.isin(*NUMERIC_SETTINGS) & ~F.col("param_value").rlike(f"^(?:{DECIMAL})$"), F.lit("invalid"))
+        .when(name.isin(*NUMERIC_SETTINGS) & ~F.col("param_value").rlike(rf"\A(?:{DECIMAL})\z"), F.lit("invalid"))
         .when(later > F.col("position"), F.lit("overridden"))
         .otherwise(F.lit("applied"))
     )
