@@ -2,7 +2,13 @@
 
 The source data is ordered by file position, but Spark has no global row
 order and a plain ``row_number()`` over an unpartitioned window runs on one
-task.  ``number_rows`` therefore numbers rows the way a distributed sort does:
+task.  Rows that know their file and line are numbered by ``number_file_rows``:
+rows are counted per block of lines, the counts before a block give its first
+position, and only within a block are rows sorted.  Nothing is stored, columns
+that a query does not use are never read, and blocks behind a wanted prefix are
+dropped before the sort.
+
+``number_rows`` takes any order and numbers rows the way a distributed sort does:
 
 1. range-partition on the order keys (a unique key breaks ties), so one hot
    file is spread over many partitions;
@@ -18,7 +24,8 @@ task.  ``number_rows`` therefore numbers rows the way a distributed sort does:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +33,7 @@ from pyspark.sql import functions as F
 from arbor.session import reliable_checkpoint
 
 _POSITION_BITS = 33
+BLOCK_LINES = 1 << 16
 
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
@@ -78,22 +86,48 @@ def number_rows(
     ).drop("_arbor_tag", "_arbor_part", "_arbor_pos", "_arbor_first", "_arbor_offset")
 
 
-def file_order(id_col: str) -> list[str]:
-    """The file-position order of line tables: file name, line number, row key."""
-    return ["source_file", "line_no", id_col]
-
-
-def head_rows(df: DataFrame, n: int, order_by: Sequence[str], name: str = "row_id") -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order, with their positions."""
-    return number_rows(df, order_by, name=name).where(F.col(name) < F.lit(n))
-
-
-def positional_split(
-    df: DataFrame, n_first: int, n_second: int, order_by: Sequence[str], name: str = "row_id"
+def number_file_rows(
+    df: DataFrame,
+    key: str,
+    partition_by: Sequence[str] = (),
+    files: Sequence[str] = ("source_file",),
+    keep: Callable[[Column], Column] | None = None,
+    name: str = "row_id",
+    block_lines: int = BLOCK_LINES,
 ) -> DataFrame:
+    """Add ``name``: the 0-based position of each row by file, line and ``key``
+    within its ``partition_by`` group.
+
+    ``files`` are the columns that order files, ``line_no`` is the line in the
+    file; nulls come first.  ``keep`` maps a position to whether its row is
+    wanted and must hold for a prefix of each group.  ``df`` is read twice, so
+    it has to give the same rows each time.
+    """
+    block = [*partition_by, *files, "_block"]
+    placed = df.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    before = Window.partitionBy(*partition_by).orderBy(*files, "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of lines.
+    starts = placed.groupBy(*block).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *block, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    if keep:
+        starts = starts.where(keep(F.col("_start")))
+    starts = starts.select("_start", *[F.col(c).alias(f"_of{i}") for i, c in enumerate(block)])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of{i}")) for i, c in enumerate(block)])
+    inside = F.row_number().over(Window.partitionBy(*block).orderBy("line_no", key))
+    numbered = placed.join(starts, same).withColumn(name, F.col("_start") + inside - 1)
+    if keep:
+        numbered = numbered.where(keep(F.col(name)))
+    return numbered.select(*[c for c in df.columns if c != name], name)
+
+
+def head_rows(df: DataFrame, n: int, key: str, name: str = "row_id", **numbering) -> DataFrame:
+    """The first ``n`` rows by file position, with their positions."""
+    return number_file_rows(df, key, keep=lambda position: position < F.lit(n), name=name, **numbering)
+
+
+def positional_split(df: DataFrame, n_first: int, n_second: int, key: str, name: str = "row_id", **numbering) -> DataFrame:
     """Mark the first ``n_first`` rows 'train' and the next ``n_second`` 'test'; drop the rest."""
-    numbered = number_rows(df, order_by, name=name)
-    return numbered.where(F.col(name) < F.lit(n_first + n_second)).withColumn(
+    return head_rows(df, n_first + n_second, key, name, **numbering).withColumn(
         "split", F.when(F.col(name) < F.lit(n_first), F.lit("train")).otherwise(F.lit("test"))
     )
 

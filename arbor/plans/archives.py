@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.operators.rows import number_rows
+from arbor.operators.rows import number_file_rows
 from arbor.session import output_dir, read_table, reliable_checkpoint
 from arbor.sources import archives as A
 from arbor.sources import lines as L
@@ -71,10 +71,8 @@ def prepare_ranking_archives(spark: SparkSession, base_dir: str, out_dir: str |
     )
     parsed = L.scan_ranking_text(lines, id_col="archive_id", keep=keys)
     split = F.when(F.col("_kind") < 2, F.lit("train")).otherwise(F.lit("test"))
-    numbered = number_rows(
-        parsed.withColumn("split", split),
-        ["_kind", "path", "member", "line_no", "archive_id"],
-        partition_by=["split"],
+    numbered = number_file_rows(
+        parsed.withColumn("split", split), "archive_id", partition_by=["split"], files=["_kind", "path", "member"]
     )
     prepared = numbered.select(
         "archive_id", "member", "line_no", "split", "row_id", "features",

@@ -72,19 +72,19 @@ def count_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def assign_row_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every flight's 0-based position in (source_file, line_no) order, computed distributed."""
     flights = read_table(spark, base_dir, "flights").select("flight_id", "source_file", "line_no")
-    return R.number_rows(flights, R.file_order("flight_id")).select("flight_id", "row_id")
+    return R.number_file_rows(flights, "flight_id").select("flight_id", "row_id")
 
 
 def head_rows(spark: SparkSession, base_dir: str, n: int = 1_500_000) -> DataFrame:
     """The first ``n`` lines of the numeric CSV table in file order, valid or not."""
     lines = read_table(spark, base_dir, "collider_lines").select("line_id", "source_file", "line_no")
-    return R.head_rows(lines, n, R.file_order("line_id")).select("line_id", "row_id")
+    return R.head_rows(lines, n, "line_id").select("line_id", "row_id")
 
 
 def positional_split(spark: SparkSession, base_dir: str, a: int = 1_000_000, b: int = 500_000) -> DataFrame:
     """First ``a`` lines 'train', next ``b`` 'test', by file position; later lines dropped."""
     lines = read_table(spark, base_dir, "collider_lines").select("line_id", "source_file", "line_no")
-    return R.positional_split(lines, a, b, R.file_order("line_id")).select("line_id", "row_id", "split")
+    return R.positional_split(lines, a, b, "line_id").select("line_id", "row_id", "split")
 
 
 def append_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -200,8 +200,10 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per label and split of each prepared dataset, with their share of the split."""
     dense = PR.prepared_dense(spark, base_dir).select(F.lit("dense").alias("dataset"), "split", "label")
     ranking = PR.prepared_ranking(spark, base_dir).select(F.lit("ranking").alias("dataset"), "split", "label")
-    cat = PR.prepared_categorical(spark, base_dir).rows.select(
-        F.lit("categorical").alias("dataset"), "split", F.col("label").cast("double").alias("label")
+    flights = PR.kept_flights(read_table(spark, base_dir, "flights"))
+    cat = flights.select(
+        F.lit("categorical").alias("dataset"), "split",
+        E.binarize_label(F.col("dep_delayed_15min")).cast("double").alias("label"),
     )
     counts = dense.unionByName(ranking).unionByName(cat).groupBy("dataset", "split", "label").agg(
         F.count(F.lit(1)).alias("n_rows")
@@ -216,8 +218,10 @@ def infer_task(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct train labels per prepared dataset and the objective that count implies."""
     dense = PR.prepared_dense(spark, base_dir).select(F.lit("dense").alias("dataset"), "split", "label")
     ranking = PR.prepared_ranking(spark, base_dir).select(F.lit("ranking").alias("dataset"), "split", "label")
-    cat = PR.prepared_categorical(spark, base_dir).rows.select(
-        F.lit("categorical").alias("dataset"), "split", F.col("label").cast("double").alias("label")
+    flights = PR.kept_flights(read_table(spark, base_dir, "flights"))
+    cat = flights.select(
+        F.lit("categorical").alias("dataset"), "split",
+        E.binarize_label(F.col("dep_delayed_15min")).cast("double").alias("label"),
     )
     train = dense.unionByName(ranking).unionByName(cat).where((F.col("split") == "train") & F.col("label").isNotNull())
     labels = train.groupBy("dataset", "label").agg(F.count(F.lit(1)).alias("_n"))
@@ -254,13 +258,15 @@ def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def train_test_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_test_overlap(
+    spark: SparkSession, base_dir: str, n_train: int = PR.DENSE_TRAIN_ROWS, n_test: int = PR.DENSE_TEST_ROWS
+) -> DataFrame:
     """Test rows whose label and 28 features equal a train row (nulls equal), with the copy count.
 
     Train rows are pre-aggregated to one row per distinct content before the
     join, so a content repeated many times never multiplies rows.
     """
-    prepared = PR.prepared_dense(spark, base_dir)
+    prepared = PR.prepared_dense(spark, base_dir, n_train=n_train, n_test=n_test)
     key = F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan")).cast("float")))
     content = prepared.select("line_id", "split", "label", key.alias("content"))
     train = content.where(F.col("split") == "train").groupBy("label", "content").agg(
@@ -308,9 +314,12 @@ def approx_feature_quantiles(spark: SparkSession, base_dir: str, rank_error: flo
     )
 
 
-def bin_features(spark: SparkSession, base_dir: str, max_bin: int = B.DEFAULT_MAX_BIN) -> DataFrame:
+def bin_features(
+    spark: SparkSession, base_dir: str, max_bin: int = B.DEFAULT_MAX_BIN,
+    n_train: int = PR.DENSE_TRAIN_ROWS, n_test: int = PR.DENSE_TEST_ROWS,
+) -> DataFrame:
     """Every dense feature value of train and test rows replaced by its bin under the train cuts."""
-    prepared = PR.prepared_dense(spark, base_dir)
+    prepared = PR.prepared_dense(spark, base_dir, n_train=n_train, n_test=n_test)
     cuts = B.collect_cuts(B.exact_cuts(B.feature_values(prepared.where(F.col("split") == "train")), max_bin), 28)
     return B.bin_array(prepared, cuts).select("line_id", "split", "bins")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators import encoding as E
-from arbor.operators.rows import file_order, number_rows
+from arbor.operators.rows import append_rows, number_file_rows, positional_split
 from arbor.session import output_dir, read_table
 from arbor.sources import lines as L
 
@@ -36,14 +36,8 @@ def dense_rows(lines: DataFrame, n_train: int = DENSE_TRAIN_ROWS, n_test: int =
     rows are dropped.  Invalid lines get no row and no position.
     """
     parsed = L.scan_numeric_csv(lines, keep=("source_file", "line_no"))
-    numbered = number_rows(parsed, file_order("line_id"))
-    kept = numbered.where(F.col("row_id") < F.lit(n_train + n_test))
-    return kept.select(
-        "line_id",
-        "row_id",
-        F.when(F.col("row_id") < F.lit(n_train), F.lit("train")).otherwise(F.lit("test")).alias("split"),
-        "features",
-        F.col("label").cast("double").alias("label"),
+    return positional_split(parsed, n_train, n_test, "line_id").select(
+        "line_id", "row_id", "split", "features", F.col("label").cast("double").alias("label")
     )
 
 
@@ -114,7 +108,7 @@ def ranking_rows(lines: DataFrame) -> DataFrame:
     tagged = tagged.withColumn(
         "split", F.when(F.col("_kind") < 2, F.lit("train")).otherwise(F.lit("test"))
     )
-    numbered = number_rows(tagged, ["_kind", *file_order("line_id")], partition_by=["split"])
+    numbered = number_file_rows(tagged, "line_id", partition_by=["split"], files=["_kind", "source_file"])
     return numbered.select(
         "line_id",
         "split",
@@ -141,12 +135,10 @@ def prepare_ranking(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def append_validation_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train-file rows followed by vali-file rows, numbered on from the last train row."""
-    from arbor.operators.rows import append_rows
-
     parsed = L.scan_ranking_text(read_table(spark, base_dir, "rank_lines"), keep=("source_file", "line_no"))
     kind = _rank_kind()
-    train = number_rows(parsed.where(kind == 0), file_order("line_id")).withColumn("part", F.lit("train"))
-    vali = number_rows(parsed.where(kind == 1), file_order("line_id")).withColumn("part", F.lit("vali"))
+    train = number_file_rows(parsed.where(kind == 0), "line_id").withColumn("part", F.lit("train"))
+    vali = number_file_rows(parsed.where(kind == 1), "line_id").withColumn("part", F.lit("vali"))
     cols = ["line_id", "part", "row_id"]
     return append_rows(train.select(*cols), vali.select(*cols))
 
@@ -162,8 +154,10 @@ def kept_flights(flights: DataFrame, n_train: int = CATEGORICAL_TRAIN_ROWS) -> D
         "split",
         F.when(name.startswith("train-"), F.lit("train")).when(name.startswith("test-"), F.lit("test")),
     ).where(F.col("split").isNotNull())
-    numbered = number_rows(tagged, file_order("flight_id"), partition_by=["split"])
-    return numbered.where((F.col("split") == "test") | (F.col("row_id") < F.lit(n_train)))
+    return number_file_rows(
+        tagged, "flight_id", partition_by=["split"],
+        keep=lambda position: (F.col("split") == "test") | (position < F.lit(n_train)),
+    )
 
 
 @dataclass
