@@ -204,15 +204,14 @@ def run_benchmark_script(
     script: str = "level_stock",
     dataset: str = "dense",
     n_runs: int = 2,
-    round_limit: int | None = 5,
+    n_rounds: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Prepare ``dataset`` ('dense', 'ranking' or 'categorical'), then train and score
     ``n_runs`` times with the settings of ``script``, and append one timing row per
     run and phase to ``<out_dir>/bench_runs`` in the timing-log layout.
 
-    ``round_limit`` caps the configured number of rounds for quick runs; None
-    trains the configured count.
+    ``n_rounds`` replaces the configured number of rounds.
     """
     import time
     import uuid
@@ -231,8 +230,8 @@ def run_benchmark_script(
         raise ValueError(f"unknown dataset {dataset!r}")
     n_classes = T._n_classes(data) if objective == "multiclass" else 2
     config_id, params = script_params(spark, base_dir, script, objective, n_classes)
-    if round_limit is not None:
-        params = replace(params, n_rounds=min(params.n_rounds, round_limit))
+    if n_rounds is not None:
+        params = replace(params, n_rounds=n_rounds)
     # Milliseconds since the epoch, with a random tail against parallel starts.
     session_id = int(time.time() * 1000) * 100 + uuid.uuid4().int % 100
     rows = []

@@ -3,7 +3,7 @@
 import pandas as pd
 
 from arbor.operators import rows as R
-from arbor.plans import datasets, prepare
+from arbor.plans import benchmarks, datasets, prepare, training
 
 
 def _file_rows():
@@ -62,3 +62,21 @@ def test_flights_behind_the_cut_give_no_category(spark, small):
     assert counts.loc[counts["column_name"] == "month", "n_train"].sum() <= 20
     assert (counts["n_train"] == 0).any()
     assert (counts["n_train"] + counts["n_test"] > 0).all()
+
+
+def test_dense_job_scores_each_held_out_row(spark, small, scratch):
+    lines = prepare.prepared_dense(spark, small).select("line_id", "row_id", "label").toPandas().sort_values("row_id")
+    n_train = len(lines) * 2 // 3
+    scores = training.train_and_score_dense(
+        spark, small, n_rounds=10, out_dir=scratch, n_train=n_train, n_test=len(lines)).toPandas()
+    held_out = lines[n_train:]
+    assert sorted(scores["line_id"]) == sorted(held_out["line_id"])
+    assert scores["probability"].between(0, 1, inclusive="neither").all()
+    assert ((scores["probability"] > 0.5) == (scores["prediction"] == 1)).all()
+
+
+def test_benchmark_script_logs_each_run(spark, small, scratch):
+    log = benchmarks.run_benchmark_script(spark, small, n_runs=2, n_rounds=2, out_dir=scratch).toPandas()
+    assert sorted(zip(log["phase"], log["run_no"])) == [
+        ("predict_test", 1), ("predict_test", 2), ("training", 1), ("training", 2)]
+    assert (log["seconds"] > 0).all()
