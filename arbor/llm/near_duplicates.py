@@ -4,10 +4,11 @@ Documents are compared by their five-word shingles and belong together from a
 similarity (Jaccard) of 0.8 on; a class is everything connected by such links.
 
 1. Exact copies collapse to the one with the smallest id.
-2. Each text gets a ProbMinHash signature: every shingle is a Poisson process
-   whose rate is its count, arrivals fall into random registers, each register
+2. Each text gets a ProbMinHash signature: every distinct shingle is a Poisson
+   process of rate one, arrivals fall into random registers, each register
    keeps its earliest shingle, and a process stops once it is later than all
-   registers.  Equal registers estimate the similarity of the weighted texts.
+   registers.  Equal registers estimate the similarity of the shingle sets, so
+   texts that differ only in how often a line repeats agree in all of them.
 3. Texts that agree in a band of registers share a bucket.  In each bucket the
    member that meets most others over all its bands is compared with the rest,
    which settles most buckets.
@@ -110,9 +111,9 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests, keys = [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
-            elements, counts = np.unique(shingles(text), return_counts=True)
+            elements = np.unique(shingles(text))
             digests.append(xxhash.xxh3_128_digest(text.encode("utf-8")))
-            keys.append(band_keys(signature(elements, counts)).view(np.int64) if len(elements) else np.empty(0, np.int64))
+            keys.append(band_keys(signature(elements, np.ones(len(elements)))).view(np.int64) if len(elements) else np.empty(0, np.int64))
         offsets = pa.array(np.cumsum([0] + [len(k) for k in keys]).astype(np.int32))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(digests, pa.binary()),

@@ -211,3 +211,14 @@ def test_near_duplicate_classes_equal_brute_force(spark):
 def test_near_duplicates_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, class_id long")
     assert near_duplicates.drop_near_duplicates(docs).count() == 0
+
+
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    rng, texts = random.Random(8), {}
+    for pair in range(8):
+        body = " ".join(f"p{pair}w{i}" for i in range(304))
+        line = " ".join(f"p{pair}line{rng.randrange(10**6)}" for _ in range(12))
+        texts[2 * pair], texts[2 * pair + 1] = f"{body} {line} {line}", " ".join([body, *[line] * 100])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in texts}
