@@ -1,16 +1,18 @@
 """Document fingerprints that tell how much two versions differ.
 
-A text's paragraphs (lines, and within them clauses) are digested, and the
-digests go into an invertible Bloom lookup table: each digest falls into three
+A text's paragraphs (lines, and within them clauses) and short runs of words are
+digested, and the digests go into an invertible Bloom lookup table: each digest falls into three
 cells that hold a count and XOR sums.  Subtracting the tables of two versions
 cancels what they share; cells with a single digest left give it away, which
 clears further cells, until all differing digests are known.  If that stalls,
 the difference was too large for the table, and both versions are compared
 again through larger ones.  The fingerprint is the table at its first size.
 
-Texts of few paragraphs add their words, so that an edit leaves them something
-to share.  A repeated paragraph counts once.  A null text counts as
-empty, and two empty texts are alike (1.0).
+A run ends after each word whose hash says so, every third on average.  The
+words alone decide where runs end, so an edit changes the runs it touches and no
+others, and texts of any length are digested by the same rule.  A repeated
+paragraph or run counts once.  A null text counts as empty, and two empty texts
+are alike (1.0).
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from arbor.session import read_table
 
 CELLS = 24
 GROWTH = 4
-FEW_PARAGRAPHS = 8
+RUN_WORDS = 3
 ROWS_PER_RANGE = 4096
 BATCH_ROWS, BATCH_CHARS = 512, 4 << 20
 PARAGRAPH_END = re.compile(r"\n|(?<=[^\w\s]) ")
@@ -43,12 +45,21 @@ RESULT_SCHEMA = (
 
 
 def paragraph_digests(text: str) -> np.ndarray:
-    """64-bit digests of the distinct paragraphs of a text, sorted."""
+    """64-bit digests of the distinct paragraphs and word runs of a text, sorted."""
     parts = set(PARAGRAPH_END.split(text))
-    if len(parts) < FEW_PARAGRAPHS:
-        parts.update(text.split())
     parts.discard("")
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(p) for p in parts), np.uint64, len(parts)))
+    paragraphs = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts))
+    return np.unique(np.concatenate([paragraphs, run_digests(text.split())]))
+
+
+def run_digests(words: list[str]) -> np.ndarray:
+    """64-bit digests of the runs that ``words`` fall into, in order."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    if not words:
+        return hashes
+    starts = np.append(0, np.flatnonzero(hashes[:-1] % np.uint64(RUN_WORDS) == 0) + 1)
+    inside = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
+    return _mixed(np.add.reduceat(_mixed(hashes + inside.astype(np.uint64), 0), starts), 1)
 
 
 def _mixed(digests: np.ndarray, which: int) -> np.ndarray:
@@ -115,7 +126,7 @@ class Sketches:
 
 
 def differing_digests(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    """For each pair of texts, the paragraph digests that only one of them has."""
+    """For each pair of texts, the digests that only one of them has."""
     result: list[np.ndarray] = [np.empty(0, np.uint64)] * len(left)
     open_pairs, cells = np.arange(len(left)), CELLS
     while len(open_pairs):
@@ -132,7 +143,7 @@ def differing_digests(left: list[np.ndarray], right: list[np.ndarray]) -> list[n
 
 
 def likeness(left: list[np.ndarray], right: list[np.ndarray]) -> list[float]:
-    """Share of common paragraphs (0 to 1) of each pair of texts."""
+    """Share of common paragraphs and runs (0 to 1) of each pair of texts."""
     result = []
     for a, b, changed in zip(left, right, differing_digests(left, right), strict=True):
         together = len(a) + len(b)

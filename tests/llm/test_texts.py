@@ -222,3 +222,14 @@ def test_repeated_lines_do_not_hide_near_duplicates(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == {i: i - i % 2 for i in texts}
+
+
+@pytest.mark.parametrize("clauses", [1, 5, 7, 8, 9, 30])
+def test_likeness_follows_the_unchanged_share_at_any_number_of_paragraphs(clauses):
+    rng = random.Random(clauses)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(240)]
+    ends = set(range(0, 180, 180 // clauses))
+    text = " ".join(w + "." * (i in ends) for i, w in enumerate(words))
+    edited = text[:len(text) * 3 // 4] + " ".join(f"x{i}" + "." * (i % 5 == 0) for i in range(60))
+    near, = paragraph_sketch.likeness(*([paragraph_sketch.paragraph_digests(t)] for t in (text, edited)))
+    assert 0.4 < near < 0.75
