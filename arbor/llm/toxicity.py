@@ -7,8 +7,9 @@ own vote, and the nearest examples are returned as evidence.
 
 The vectors hold the terms whose use differs clearly between toxic and other
 examples.  Document frequencies are counted over all documents.  Examples are a
-sample of at most ``MOST_EXAMPLES`` labelled documents, so the index has a fixed
-size limit and goes to every task.  It lists, for each term, its largest weight
+sample of at most ``MOST_EXAMPLES`` labelled texts, so the index has a fixed
+size limit and goes to every task.  Equal texts are one example, with the label
+most of them have: a text that was copied often says no more than any other.  It lists, for each term, its largest weight
 in each block of examples; blocks that cannot reach the nearest found so far
 are never looked at.
 
@@ -160,12 +161,18 @@ def _document_uses(chosen: frozenset[str]):
 
 
 def choose_examples(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
-    """(doc_id, text, toxic) of at most ``most`` labelled documents, an arbitrary but fixed choice."""
+    """(doc_id, text, toxic) of at most ``most`` different labelled texts, an arbitrary but fixed choice."""
+    digested = docs.select("doc_id", "text", F.sha1(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
+    labelled = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = (
-        labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        digested.select("doc_id", "digest").join(labelled, "doc_id")
+        .groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("toxic")).cast("int").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "digest").limit(most)
+    )
+    return (
+        digested.join(F.broadcast(chosen), ["doc_id", "digest"]).dropDuplicates(["digest"])
+        .select("doc_id", "text", "toxic")
     )
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:

@@ -233,3 +233,17 @@ def test_likeness_follows_the_unchanged_share_at_any_number_of_paragraphs(clause
     edited = text[:len(text) * 3 // 4] + " ".join(f"x{i}" + "." * (i % 5 == 0) for i in range(60))
     near, = paragraph_sketch.likeness(*([paragraph_sketch.paragraph_digests(t)] for t in (text, edited)))
     assert 0.4 < near < 0.75
+
+
+def test_copies_of_a_toxic_text_do_not_hide_other_insults(spark):
+    # Made-up words only: one long text labelled toxic is copied often, other toxic texts hold an insult.
+    rows = made_up_comments(400)
+    rng = random.Random(4)
+    long_text = " ".join("q" + "".join(rng.choices("abcdefgh", k=6)) for _ in range(900))
+    copies = [(1000 + i, long_text, 1) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows + copies], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows + copies if i % 5], "doc_id long, toxic int")
+    index = toxicity.build_index(docs, labels)
+    assert (index.ids >= 1000).sum() <= 1
+    judged = docs.where("doc_id < 1000").select("doc_id", toxicity.score_toxicity(F.col("text"), index, spark).alias("j"))
+    assert all((r.j.score >= 0.5) == (r.doc_id % 4 == 0) for r in judged.collect())
