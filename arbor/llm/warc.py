@@ -11,7 +11,10 @@ Reading.  A record must start at a version line, have a whole header and a
 length that fits, and match its payload digest.  Where a check fails, the
 reader searches for the next gzip member or version line that holds a valid
 record, goes on from there, and reports the skipped bytes as a gap with the
-reason.  Plain and compressed records may follow each other in one file.
+reason.  Plain and compressed records may follow each other in one file.  Within
+a gzip member the search goes on in its content, so a bad record costs the other
+records of its member nothing; of a member that is cut off or damaged, what
+could be decompressed is read.
 
 A null payload counts as empty; a null URL leaves out the target header, and
 line breaks and spaces in a URL are percent-encoded.
@@ -20,6 +23,7 @@ line breaks and spaces in a URL are percent-encoded.
 from __future__ import annotations
 
 import base64
+import contextlib
 import gzip
 import hashlib
 import re
@@ -40,6 +44,7 @@ OUT_ROWS, OUT_BYTES = 1_000, 16 << 20
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP_MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+CUT_OFF, DAMAGED = "compressed member is cut off", "compressed member is damaged"
 
 RECORDS_SCHEMA = (
     "file string, offset long, end long, problem string, record_type string, record_id string, "
@@ -140,15 +145,26 @@ def write_archives(pages: DataFrame, out_dir: str, records_per_file: int = ARCHI
     )
 
 
-def _inflate(data: memoryview, start: int) -> tuple[bytes, int]:
-    """One gzip member at ``start``: its content and the offset behind it."""
+def _inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """One gzip member at ``start``: its content, the offset behind it, and what ended it early."""
     stream, parts, at = zlib.decompressobj(31), [], start
     while not stream.eof:
         if at >= len(data):
-            raise ValueError("compressed member is cut off")
-        parts.append(stream.decompress(data[at:at + (1 << 16)]))
+            return b"".join(parts), len(data), CUT_OFF
+        before, piece = stream.copy() if parts else None, data[at:at + (1 << 16)]
+        try:
+            parts.append(stream.decompress(piece))
+        except zlib.error:
+            return b"".join([*parts, *_until_damage(before or zlib.decompressobj(31), piece)]), at + len(piece), DAMAGED
         at += 1 << 16
-    return b"".join(parts), min(at, len(data)) - len(stream.unused_data)
+    return b"".join(parts), min(at, len(data)) - len(stream.unused_data), None
+
+
+def _until_damage(stream, piece: memoryview) -> Iterator[bytes]:
+    """What a damaged piece gives byte by byte; in one go the decompressor would give nothing."""
+    with contextlib.suppress(zlib.error):
+        for i in range(len(piece)):
+            yield stream.decompress(piece[i:i + 1])
 
 
 def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
@@ -200,41 +216,75 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict, int]:
     }, block_end + 4
 
 
-def _records_at(data: bytes, view: memoryview, at: int) -> tuple[list[dict], int]:
-    """The records of the gzip member, or the plain record, that starts at ``at``."""
+def _content_rows(content: bytes) -> Iterator[dict]:
+    """Valid records of a member's content in order, and a row with ``problem`` for each gap between them."""
+    at, gap, problem = 0, None, None
+    while at < len(content):
+        try:
+            record, end = parse_record(content, at)
+        except ValueError as error:
+            if gap is None:
+                gap, problem = at, str(error)
+            following = VERSION_LINE.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if gap is not None:
+            yield {"problem": f"{problem} (bytes {gap} to {at} of the member's content)"}
+            gap = None
+        yield record
+        at = end
+    if gap is not None:
+        yield {"problem": f"{problem} (bytes {gap} to {at} of the member's content)"}
+
+
+def _rows_at(data: bytes, view: memoryview, at: int) -> tuple[list[dict], int, str | None]:
+    """Rows of the gzip member, or the plain record, at ``at``; the offset behind it; what ended it early.
+
+    Raises ValueError when it holds no valid record.  Damage that no record's
+    own checks show may be anywhere, in a header too, so none is valid then.
+    """
     if data[at:at + 3] != GZIP_MAGIC:
         record, end = parse_record(data, at)
-        return [record], end
-    try:
-        content, end = _inflate(view, at)
-    except zlib.error as error:
-        raise ValueError("compressed member is damaged") from error
-    records, inside = [], 0
-    while inside < len(content):
-        record, inside = parse_record(content, inside)
-        records.append(record)
-    return records, end
+        return [record], end, None
+    content, end, damage = _inflate(view, at)
+    rows = list(_content_rows(content))
+    gaps = [r["problem"] for r in rows if "problem" in r]
+    if len(gaps) == len(rows) and (rows or damage) or damage == DAMAGED and not gaps:
+        raise ValueError(damage or gaps[0])
+    return rows, end, damage
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive in order, and a row with ``problem`` for each skipped gap."""
+    """All valid records of an archive in order, and a row with ``problem`` for each skipped gap.
+
+    Offsets are those of the file.  A gap within a gzip member has the member's
+    offsets, and its problem names the bytes of the content.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     starts = re.compile(re.escape(GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
+    known, known_end = set(), 0
     while at < len(data):
+        damage = None
         try:
-            records, end = _records_at(data, view, at)
+            rows, end, damage = _rows_at(data, view, at)
         except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
-            following = starts.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
-            yield {"offset": gap, "end": at, "problem": problem}
-            gap = None
-        for record in records:
-            yield record | {"offset": at, "end": end}
-        at = end
+        else:
+            if gap is not None:
+                yield {"offset": gap, "end": at, "problem": problem}
+                gap = None
+            for row in rows:
+                # An uncompressed stretch of a damaged member shows its records a second time.
+                if at >= known_end or row.get("record_id") not in known:
+                    yield row | {"offset": at, "end": end}
+            if not damage:
+                at = end
+                continue
+            gap, problem = at, damage
+            known, known_end = {r.get("record_id") for r in rows} - {None}, end
+        following = starts.search(data, at + 1)
+        at = following.start() if following else len(data)
     if gap is not None:
         yield {"offset": gap, "end": len(data), "problem": problem}
 

@@ -134,3 +134,25 @@ def test_url_rules_and_learned_verdicts(spark):
     urls = spark.createDataFrame([(u, "clash") for u in cases], "url string, host string")
     for row in url_filter.judge_urls(urls, model).collect():
         assert (row.host, row.path, row.rule, row.verdict) == cases[row.url]
+
+
+def test_salvage_keeps_the_good_records_of_a_bad_member():
+    # Deliberately damaged members, made up for this test: one wrong record, a cut, a flipped byte.
+    rng = random.Random(5)
+    records = [record(i, rng.randbytes(3000)) for i in range(6)]
+    wrong = bytearray(records[2])
+    wrong[-100] ^= 255
+    whole = gzip.compress(b"".join([*records[:2], bytes(wrong), *records[3:]]))
+    flipped = bytearray(gzip.compress(b"".join(records)))
+    flipped[len(flipped) // 2] ^= 255
+    last = gzip.compress(record(9, b"last"))
+
+    def found(data):
+        rows = list(warc.salvage(data))
+        assert any(r.get("problem") for r in rows)
+        return [int(r["record_id"].rpartition(":")[2]) for r in rows if "problem" not in r]
+
+    assert found(whole + last) == [0, 1, 3, 4, 5, 9]
+    assert found(whole[:len(whole) * 3 // 4]) == [0, 1, 3]
+    assert found(whole[:len(whole) // 4] + last) == [0, 9]
+    assert found(bytes(flipped) + last)[:2] == [0, 1] and found(bytes(flipped) + last)[-1] == 9
