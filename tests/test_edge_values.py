@@ -36,16 +36,30 @@ def test_negative_zero_counts_as_zero(spark):
     assert [r.bins for r in binning.bin_array(df, [[0.0, 2.0]]).collect()] == [[1], [1], [0], [-1]]
 
 
-def test_partial_cells_add_up():
-    rng = np.random.default_rng(1)
-    cells = {c: rng.integers(-1, 4, 500).astype(np.int32) for c in ("class", "node", "feature", "bin")}
-    cells |= {c: rng.integers(-9, 9, 500) for c in ("g", "h", "n")}
-    expected = {}
-    for row in zip(*(cells[c].tolist() for c in ("class", "node", "feature", "bin", "g", "h", "n"))):
-        expected[row[:4]] = [a + b for a, b in zip(expected.get(row[:4], (0, 0, 0)), row[4:])]
-    summed = histograms._summed_cells(cells)
-    found = {r[:4]: list(r[4:]) for r in zip(*(summed[c].tolist() for c in ("class", "node", "feature", "bin", "g", "h", "n")))}
+def _training_rows(rng, n, width):
+    return histograms.Rows(
+        bins=rng.integers(-1, 6, (n, width)).astype(np.int32), hot_offsets=np.zeros(n + 1, np.int64),
+        hot_values=np.zeros(0, np.int64), label=np.zeros(n), margins=np.zeros((n, 1)))
+
+
+def test_histogram_cells_add_up_and_memory_follows_cells(monkeypatch):
+    monkeypatch.setattr(histograms, "_MERGE_CELLS", 50)
+    rng, width = np.random.default_rng(1), 3
+    plan = histograms.LevelPlan("binary", 1.0, width, 7, [], [np.array([1, 4])], 1.0, 1.0, width)
+    sums, expected, held = histograms.CellSums(plan), {}, []
+    for _ in range(40):
+        rows = _training_rows(rng, 30, width)
+        node, g = rng.integers(0, 6, 30), rng.integers(-9, 9, 30).astype(float)
+        sums.add(0, node, rows, g, np.ones(30))
+        held.append(sums.held)
+        for at, bins, value in zip(node.tolist(), rows.bins.tolist(), g.tolist()):
+            for feature, b in [(histograms.TOTAL, 0), *enumerate(bins)] if at in (1, 4) else []:
+                expected[at, feature, b] = expected.get((at, feature, b), 0) + value
+    cells = sums.cells()
+    found = {(int(plan.open_nodes[0][s]), f, b): g for s, f, b, g in
+             zip(*(cells[c].tolist() for c in ("slot", "feature", "bin", "g")))}
     assert found == expected
+    assert max(held) <= 2 * len(expected) + 50  # not more after 40 batches than after a few
 
 
 def test_margins_do_not_depend_on_trees_at_once(monkeypatch):
