@@ -112,6 +112,18 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
 
 
+def list_written(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Tables under ``folder`` whose names start with ``prefix`` and that Spark has written to the end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path)]
+    return sorted(p.toString() for p in found
+                  if p.getName().startswith(prefix) and fs.exists(hadoop.Path(p, "_SUCCESS")))
+
+
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """The folder one run of ``job`` writes to.
 
