@@ -29,15 +29,18 @@ CATEGORICAL_TRAIN_ROWS = 1_000_000
 # ---------------------------------------------------------------- dense rows
 
 
-def dense_rows(lines: DataFrame, n_train: int = DENSE_TRAIN_ROWS, n_test: int = DENSE_TEST_ROWS) -> DataFrame:
+def dense_rows(
+    lines: DataFrame, n_train: int = DENSE_TRAIN_ROWS, n_test: int = DENSE_TEST_ROWS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Valid numeric CSV lines numbered in file order and split by position.
 
     ``row_id < n_train`` is train, the next ``n_test`` rows are test, later
-    rows are dropped.  Invalid lines get no row and no position.
+    rows are dropped.  Invalid lines get no row and no position.  ``keep`` may
+    name ``source_file`` and ``line_no``.
     """
     parsed = L.scan_numeric_csv(lines, keep=("source_file", "line_no"))
     return positional_split(parsed, n_train, n_test, "line_id").select(
-        "line_id", "row_id", "split", "features", F.col("label").cast("double").alias("label")
+        "line_id", "row_id", "split", "features", F.col("label").cast("double").alias("label"), *keep
     )
 
 
@@ -100,7 +103,7 @@ def _rank_kind() -> F.Column:
     )
 
 
-def ranking_rows(lines: DataFrame) -> DataFrame:
+def ranking_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid ranking lines as a prepared table: train and vali files form 'train',
     test files 'test'; positions by kind (train before vali), file, line."""
     parsed = L.scan_ranking_text(lines, keep=("source_file", "line_no"))
@@ -116,6 +119,7 @@ def ranking_rows(lines: DataFrame) -> DataFrame:
         "features",
         F.col("label").cast("double").alias("label"),
         F.when(F.col("_kind") == 1, F.lit("vali")).otherwise(F.lit(None)).alias("_part"),
+        *keep,
     )
 
 
@@ -169,7 +173,9 @@ class CategoricalTable:
     vocabulary_size: int
 
 
-def categorical_rows(flights: DataFrame, n_train: int = CATEGORICAL_TRAIN_ROWS) -> CategoricalTable:
+def categorical_rows(
+    flights: DataFrame, n_train: int = CATEGORICAL_TRAIN_ROWS, keep: tuple[str, ...] = ()
+) -> CategoricalTable:
     """One-hot prepared flights: vocabulary over kept train rows plus all test rows."""
     from arbor.session import reliable_checkpoint
 
@@ -185,6 +191,7 @@ def categorical_rows(flights: DataFrame, n_train: int = CATEGORICAL_TRAIN_ROWS)
         "dep_time",
         "distance",
         "indicator_ids",
+        *keep,
     )
     return CategoricalTable(rows, vocabulary, size)
 

@@ -8,10 +8,11 @@ lands in exactly one of the two outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.functions import parsing as P
+from arbor.session import reliable_checkpoint
 
 
 def _checked_dense(lines: DataFrame) -> DataFrame:
@@ -82,20 +83,35 @@ def quarantine_ranking_text(lines: DataFrame, id_col: str = "line_id", n_feature
     )
 
 
+# File blocks whose first line numbers are small enough to send to every task (about 15 MB).
+BROADCAST_BLOCKS = 100_000
+
+
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(source_file, line_no, line)``.
+    """Read text files as ``(source_file, line_no, line)``, with lines numbered from 1.
 
-    Line numbers come from the file block and the position inside it, so the
-    read stays parallel; a gzip file is one block.  The numbering is by
-    position within each file, counted from 1.
+    Only newlines end a line; carriage returns stay in it.  The text is neither
+    sorted nor stored: lines are counted per file block, and the counts before a
+    block give the number of its first line.  A gzip file is one block.  Where
+    ``path`` holds folders ``source_file=<name>``, the files in one of them are
+    the parts of one file, in the order of their names.
     """
-    from arbor.operators.rows import number_rows
-
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
+    raw = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("source_file").cast("string") if "source_file" in raw.columns else F.col("_metadata.file_name")
+    lines = raw.select(
+        name.alias("source_file"), F.col("_metadata.file_path").alias("_part"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    numbered = number_rows(raw, ["_block", "_seq"], partition_by=["source_file"], name="_pos")
-    return numbered.select("source_file", (F.col("_pos") + 1).alias("line_no"), "line")
+    block = ["source_file", "_part", "_start"]
+    before = Window.partitionBy("source_file").orderBy("_part", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block.
+    counts = reliable_checkpoint(lines.groupBy(*block).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    firsts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if counts.count() <= BROADCAST_BLOCKS:
+        firsts = F.broadcast(firsts)
+    place = F.col("_id") - F.col("_first")
+    # Both passes see the same blocks unless the cluster changes its size in between, which moves their bounds.
+    moved = F.raise_error(F.lit("file blocks changed while lines were numbered; run the job again")).cast("long")
+    line_no = F.when((place >= 0) & (place < F.col("_n")), F.col("_before") + place + 1).otherwise(moved)
+    return lines.join(firsts, block, "left").select("source_file", line_no.alias("line_no"), "line")

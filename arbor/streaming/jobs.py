@@ -250,15 +250,12 @@ def ingest_rank_archives(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entries = A.read_entries(batch).persist()
-        A.member_lines(entries).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        A.member_lines(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "archive_id"
         ).parquet(f"{sink_dir}/lines")
-        A.quarantine(entries).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        A.quarantine(A.read_entries(batch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "archive_id"
         ).parquet(f"{sink_dir}/quarantine")
-        entries.unpersist()
-
     return _start(archives.writeStream.foreachBatch(write), checkpoint, available_now)
 
 

@@ -5,11 +5,13 @@ import io
 import os
 import tarfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from arbor.sources import archives as A
 from arbor.sources.csv_files import read_header_csv
+from arbor.sources.lines import read_line_files
 from arbor.streaming import jobs as S
 
 
@@ -44,8 +46,7 @@ def archives(spark):
 
 
 def test_member_lines_skip_unsafe_empty_and_broken(archives):
-    entries = A.read_entries(archives)
-    lines = A.member_lines(entries).orderBy("line_no").collect()
+    lines = A.member_lines(archives).orderBy("line_no").collect()
     assert [(r.member, r.line_no, r.line) for r in lines] == [
         ("ranking/train.txt", 1, "1 qid:1 1:0.5\r"),
         ("ranking/train.txt", 2, "0 qid:1 1:0.25"),
@@ -54,6 +55,13 @@ def test_member_lines_skip_unsafe_empty_and_broken(archives):
     ]
 
 
+def test_lines_come_in_batches(monkeypatch):
+    monkeypatch.setattr(A, "BATCH_LINES", 7)
+    content = make_archive([("ranking/test.txt", b"2 qid:2 1:1\n" * 50)])
+    batch = pa.RecordBatch.from_pylist([{"archive_id": 1, "path": "a", "content": content}])
+    assert [b.num_rows for b in A._lines_kernel(iter([batch]))] == [7] * 7 + [1]
+
+
 def test_inventory_and_quarantine(archives):
     entries = A.read_entries(archives)
     inv = {(r.archive_id, r.member): r for r in A.inventory(entries).collect()}
@@ -117,3 +125,27 @@ def test_running_log_loss_equals_batch_result(spark, scratch):
     for k in want:
         assert (got[k].n_rows, got[k].n_rejected) == (want[k].n_rows, want[k].n_rejected)
         assert got[k].log_loss == pytest.approx(want[k].log_loss)
+
+
+def test_line_numbers_of_split_files(spark, scratch):
+    # Small blocks: the file is read by many tasks.  Carriage returns don't end lines.
+    lines = [f"{i}\r{'x' * (i % 50)}" for i in range(4000)]
+    for name, end in (("a.txt", "\n"), ("b.txt", "")):
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write("\n".join(lines) + end)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        read = read_line_files(spark, scratch)
+        assert read.rdd.getNumPartitions() > 10
+        found = sorted(tuple(r) for r in read.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [(name, i, line) for name in ("a.txt", "b.txt") for i, line in enumerate(lines, 1)]
+
+
+def test_csv_records_that_span_lines(spark, scratch):
+    text = 'month,origin\nc-1,"A\nB"\nc-2,CC\nc-3,"say ""hi""\n\n,to all"\nc-4,"D"\n'
+    with open(os.path.join(scratch, "train-0.csv"), "w") as f:
+        f.write(text)
+    rows = read_header_csv(spark, scratch, "month string, origin string").orderBy("line_no").collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, "c-1", "A\nB"), (2, "c-2", "CC"), (3, "c-3", 'say "hi"\n\n,to all'), (4, "c-4", "D")]
