@@ -9,7 +9,7 @@ robust session times per script, dataset, phase and machine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.operators.metrics import iqr_fences, iqr_filtered_mean as _iqr_mean
@@ -110,7 +110,55 @@ def speedup_by_build(spark: SparkSession, base_dir: str) -> DataFrame:
     other = per_build.where(F.col("build") != "stock")
     return other.join(stock, keys).select(
         *keys, "build", "mean_seconds", "stock_seconds",
-        (F.col("stock_seconds") / F.col("mean_seconds")).alias("speedup"),
+        F.try_divide("stock_seconds", "mean_seconds").alias("speedup"),
+    )
+
+
+# Price of an hour on each machine, in dollars.
+HOURLY_PRICES = {"gen6-4c16g": 0.192, "gen5-4c16g": 0.238}
+
+
+def cost_by_machine(spark: SparkSession, base_dir: str, prices: dict[str, float] | None = None) -> DataFrame:
+    """What a run costs on each machine, and how far that is from the best one for the same work.
+
+    ``time_ratio`` and ``cost_ratio`` divide by the smallest time and cost of all
+    machines with the same script, dataset and phase.  A machine without a price
+    has no cost but still counts for the times.
+    """
+    price = F.create_map(*[F.lit(x) for item in (prices or HOURLY_PRICES).items() for x in item])[F.col("machine")]
+    costs = benchmark_report(spark, base_dir).select(
+        *GROUP_KEYS, "mean_seconds", (price * F.col("mean_seconds") / 3600).alias("run_cost"))
+    machines = Window.partitionBy("script", "dataset", "phase")  # one row per machine
+    return costs.select(
+        "*",
+        F.try_divide("mean_seconds", F.min("mean_seconds").over(machines)).alias("time_ratio"),
+        F.try_divide("run_cost", F.min("run_cost").over(machines)).alias("cost_ratio"),
+    )
+
+
+def benchmark_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each session's time against earlier sessions of the same configuration, dataset, machine and phase.
+
+    Sessions are ordered by their first recorded run, whenever it arrived in the
+    log; sessions without a time are passed over, and the first of a series gives
+    no row.  A ratio above 1 is a slowdown.
+    """
+    log = runs(spark, base_dir)
+    series = ["config_id", "dataset", "machine", "phase"]
+    started = log.groupBy(*SESSION_KEYS).agg(
+        *[F.first(c).alias(c) for c in series[:3]], F.min("recorded_at").alias("_started"))
+    times = session_times(log).where(F.col("mean_seconds").isNotNull()).join(started, SESSION_KEYS)
+    order = Window.partitionBy(*series).orderBy("_started", "session_id")
+    compared = times.select(
+        *SESSION_KEYS, "mean_seconds",
+        F.lag("session_id").over(order).alias("previous_session_id"),
+        F.lag("mean_seconds").over(order).alias("previous_seconds"),
+        F.min("mean_seconds").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("best_seconds"),
+    ).where(F.col("previous_session_id").isNotNull())
+    return compared.select(
+        "*",
+        F.try_divide("mean_seconds", "previous_seconds").alias("ratio_to_previous"),
+        F.try_divide("mean_seconds", "best_seconds").alias("ratio_to_best"),
     )
 
 
@@ -371,3 +419,38 @@ SELECT a.script, a.dataset, s.phase, a.machine,
 FROM sessions s JOIN attributes a USING (session_id, phase)
 GROUP BY a.script, a.dataset, s.phase, a.machine
 """
+
+BENCHMARK_REGRESSIONS_SQL = f"""
+WITH sessions AS ({IQR_FILTERED_MEAN_SQL}),
+started AS (
+    SELECT session_id, phase, any_value(config_id) AS config_id, any_value(dataset) AS dataset,
+           any_value(machine) AS machine, min(recorded_at) AS started
+    FROM bench_runs GROUP BY session_id, phase
+),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY config_id, dataset, machine, phase ORDER BY started, session_id) AS place
+    FROM sessions JOIN started USING (session_id, phase) WHERE mean_seconds IS NOT NULL
+)
+SELECT a.session_id, a.phase, a.mean_seconds, p.session_id AS previous_session_id, p.mean_seconds AS previous_seconds,
+       b.best AS best_seconds, a.mean_seconds / nullif(p.mean_seconds, 0) AS ratio_to_previous,
+       a.mean_seconds / nullif(b.best, 0) AS ratio_to_best
+FROM ordered a
+JOIN ordered p ON (p.config_id, p.dataset, p.machine, p.phase, p.place) = (a.config_id, a.dataset, a.machine, a.phase, a.place - 1)
+JOIN (SELECT x.session_id, x.phase, min(y.mean_seconds) AS best
+      FROM ordered x JOIN ordered y ON (x.config_id, x.dataset, x.machine, x.phase) = (y.config_id, y.dataset, y.machine, y.phase)
+      WHERE y.place < x.place GROUP BY x.session_id, x.phase) b ON b.session_id = a.session_id AND b.phase = a.phase
+"""
+
+COST_BY_MACHINE_SQL = f"""
+WITH report AS ({BENCHMARK_REPORT_SQL}),
+prices AS (SELECT * FROM (VALUES ('gen6-4c16g', 0.192), ('gen5-4c16g', 0.238)) AS p(machine, price)),
+costs AS (
+    SELECT script, dataset, phase, machine, mean_seconds, CAST(price AS DOUBLE) * mean_seconds / 3600 AS run_cost
+    FROM report LEFT JOIN prices USING (machine)
+)
+SELECT c.script, c.dataset, c.phase, c.machine, c.mean_seconds, c.run_cost,
+       c.mean_seconds / nullif(m.seconds, 0) AS time_ratio, c.run_cost / nullif(m.cost, 0) AS cost_ratio
+FROM costs c JOIN (SELECT script, dataset, phase, min(mean_seconds) AS seconds, min(run_cost) AS cost
+                   FROM costs GROUP BY script, dataset, phase) m
+  ON m.script IS NOT DISTINCT FROM c.script AND m.dataset IS NOT DISTINCT FROM c.dataset AND m.phase IS NOT DISTINCT FROM c.phase
+"""

@@ -9,10 +9,12 @@ reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.operators.metrics import log_loss_by, predicted_class, usable_scores
+from arbor.plans.models import RANKING_DATASET
+from arbor.plans.prepare import prepared_ranking
 from arbor.session import output_dir, read_table
 
 
@@ -60,6 +62,40 @@ def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+GAIN_PLACES = 10  # lines of a query that count for its gain
+
+
+def ranking_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised discounted cumulative gain over the first ten lines of each query, per ranking model.
+
+    Lines are ordered by expected grade.  Of several scores for one line the
+    latest counts.  Only the first ten lines of a query, by prediction and by
+    grade, leave the tasks that read them.
+    """
+    scores = scored_with_models(spark, base_dir).where(F.col("reason").isNull() & (F.col("objective") == "multiclass"))
+    ranking = read_table(spark, base_dir, "ensemble_models").where(F.col("dataset") == RANKING_DATASET).select("model_id")
+    latest = scores.join(ranking, "model_id", "left_semi").groupBy("model_id", "row_ref").agg(
+        F.max_by(F.struct("label", "probs"), F.struct("scored_at", "score_id")).alias("kept"))
+    lines = prepared_ranking(spark, base_dir).select(
+        F.col("line_id").alias("row_ref"), "split", F.get("features", 0).cast("long").alias("qid"))
+    expected = F.aggregate(
+        F.transform("kept.probs", lambda p, k: p * k), F.lit(0.0), lambda total, value: total + value)
+    query = ["model_id", "split", "qid"]
+    scored = latest.join(lines, "row_ref").select(*query, "row_ref", F.col("kept.label").alias("label"), expected.alias("expected"))
+
+    def gain(name: str, *order) -> DataFrame:
+        """The discounted gain of each query's first lines in the given order."""
+        place = F.row_number().over(Window.partitionBy(*query).orderBy(*order))
+        value = (F.pow(F.lit(2.0), "label") - 1) / F.log2(F.col("_place") + 1)
+        return scored.withColumn("_place", place).where(F.col("_place") <= GAIN_PLACES).groupBy(*query).agg(F.sum(value).alias(name))
+
+    gains = gain("dcg", F.desc("expected"), "row_ref").join(gain("ideal", F.desc("label")), query)
+    ndcg = gains.where(F.col("ideal") > 0).groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n_queries"), F.avg(F.col("dcg") / F.col("ideal")).alias("ndcg"))
+    return scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_lines")).join(ndcg, "model_id", "left").select(
+        "model_id", "n_lines", F.coalesce("n_queries", F.lit(0)).cast("long").alias("n_queries"), "ndcg")
+
+
 # Reference SQL (DuckDB, tables as views) stating what the evaluation queries return.
 
 _USABLE_SCORES_SQL = """
