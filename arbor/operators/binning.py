@@ -74,15 +74,24 @@ def exact_cuts(values: DataFrame, max_bin: int = DEFAULT_MAX_BIN) -> DataFrame:
 
 
 def approx_cuts(values: DataFrame, max_bin: int = DEFAULT_MAX_BIN, rank_error: float = 0.001) -> DataFrame:
-    """``(feature, cut_index, cut)`` from ``percentile_approx`` at k/max_bin, duplicates merged."""
+    """``(feature, cut_index, cut)`` from ``percentile_approx`` at k/max_bin, duplicates merged.
+
+    A percentile can miss rare values and hit the smallest one, which is no cut.
+    Features that may have few distinct values therefore get exact cuts: they
+    have few values to count.
+    """
+    distinct = values.groupBy("feature").agg(F.approx_count_distinct("value").alias("_distinct"), F.min("value").alias("_least"))
+    values = values.join(F.broadcast(distinct), "feature")  # one row per feature
+    few = exact_cuts(values.where(F.col("_distinct") <= 2 * max_bin).select("feature", "value"), max_bin)
+    values = values.where(F.col("_distinct") > 2 * max_bin)
     accuracy = int(math.ceil(1.0 / rank_error)) * 10
     probs = F.array(*[F.lit(k / max_bin) for k in range(1, max_bin)])
     per_feature = values.groupBy("feature").agg(
-        F.array_sort(F.array_distinct(F.percentile_approx("value", probs, accuracy))).alias("cuts")
-    )
-    return per_feature.select("feature", F.posexplode("cuts").alias("cut_index", "cut")).select(
+        F.array_sort(F.array_distinct(F.percentile_approx("value", probs, accuracy))).alias("cuts"), F.min("_least").alias("_least"))
+    cuts = F.filter("cuts", lambda cut: cut > F.col("_least"))
+    return per_feature.select("feature", F.posexplode(cuts).alias("cut_index", "cut")).select(
         "feature", F.col("cut_index").cast("int"), "cut"
-    )
+    ).unionByName(few)
 
 
 def collect_cuts(cuts: DataFrame, n_features: int) -> list[list[float]]:

@@ -15,7 +15,7 @@ from arbor.operators import binning as B
 from arbor.operators import encoding as E
 from arbor.operators import rows as R
 from arbor.plans import prepare as PR
-from arbor.session import read_table, reliable_checkpoint
+from arbor.session import output_dir, read_table, reliable_checkpoint
 from arbor.sources import lines as L
 
 LINE_TABLES = ("collider_lines", "rank_lines", "flights")
@@ -24,9 +24,14 @@ LINE_TABLES = ("collider_lines", "rank_lines", "flights")
 # ------------------------------------------------------------------ scanning
 
 
-def scan_numeric_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid numeric CSV lines parsed into a float label and 28 float features."""
-    return L.scan_numeric_csv(read_table(spark, base_dir, "collider_lines"))
+def scan_numeric_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid numeric CSV lines parsed into a float label and 28 float features.
+
+    Invalid lines are written to ``<out_dir>/quarantine`` with the reason.
+    """
+    lines = read_table(spark, base_dir, "collider_lines")
+    L.quarantine_numeric_csv(lines).write.parquet(f"{output_dir(spark, out_dir, 'scan_numeric_csv')}/quarantine")
+    return L.scan_numeric_csv(lines)
 
 
 def quarantine_collider_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,9 +39,14 @@ def quarantine_collider_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.quarantine_numeric_csv(read_table(spark, base_dir, "collider_lines"))
 
 
-def scan_ranking_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid ranking lines parsed into an integer grade and 137 features by position."""
-    return L.scan_ranking_text(read_table(spark, base_dir, "rank_lines"))
+def scan_ranking_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid ranking lines parsed into an integer grade and 137 features by position.
+
+    Invalid lines are written to ``<out_dir>/quarantine`` with the reason.
+    """
+    lines = read_table(spark, base_dir, "rank_lines")
+    L.quarantine_ranking_text(lines).write.parquet(f"{output_dir(spark, out_dir, 'scan_ranking_text')}/quarantine")
+    return L.scan_ranking_text(lines)
 
 
 def quarantine_rank_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,11 +316,16 @@ def quantile_bins_approx(spark: SparkSession, base_dir: str, max_bin: int = B.DE
 
 
 def approx_feature_quantiles(spark: SparkSession, base_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Approximate quartiles and median of each dense feature over the train rows."""
+    """Approximate quartiles and median of each dense feature over the train rows.
+
+    A feature without values has n = 0 and no quartiles.
+    """
     values = _dense_train_values(spark, base_dir)
     q = F.percentile_approx("value", [0.25, 0.5, 0.75], int(round(1.0 / rank_error)))
-    return values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "feature", "n", F.get("q", 0).alias("q25"), F.get("q", 1).alias("q50"), F.get("q", 2).alias("q75")
+    found = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    features = spark.range(P.DENSE_WIDTH - 1).select(F.col("id").cast("int").alias("feature"))
+    return features.join(found, "feature", "left").select(
+        "feature", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.get("q", 0).alias("q25"), F.get("q", 1).alias("q50"), F.get("q", 2).alias("q75")
     )
 
 

@@ -6,7 +6,8 @@ sinks that a restart from that checkpoint never duplicates:
 
 * ``foreachBatch`` sinks write each micro-batch to a ``batch_id=<n>``
   partition with overwrite, so a batch replayed after a failure replaces its
-  own output instead of adding to it;
+  own output instead of adding to it; a job with several sinks marks a batch once all
+  of them hold it, and readers pass over batches without the mark;
 * the scoring stream uses the exactly-once parquet file sink;
 * running totals (log loss) live in Spark's checkpointed state store and are
   emitted per batch in update mode; the latest emitted row per key is the
@@ -18,7 +19,10 @@ Readers: ``read_batches`` drops the batch partition column of a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,22 +64,43 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
 # ------------------------------------------------------------ numeric lines
 
 
+PARSED_SCHEMAS = {
+    "parsed": "line_id long, label float, features array<float>",
+    "quarantine": "line_id long, source_file string, line_no long, reason string",
+}
+
+
 def parse_collider_lines(
-    lines: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True,
+    after_write: Callable[[str, int], None] | None = None,
 ) -> StreamingQuery:
     """Parse numeric CSV lines as they arrive: valid lines to ``<sink>/parsed``,
     invalid ones with the reason to ``<sink>/quarantine``; every line lands
-    in exactly one sink exactly once."""
+    in exactly one sink exactly once.  Read them with ``parsed_lines``.
+
+    ``after_write(sink, batch_id)`` is called when a sink holds a batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _overwrite_batch(L.scan_numeric_csv(batch), f"{sink_dir}/parsed", batch_id)
-        _overwrite_batch(L.quarantine_numeric_csv(batch), f"{sink_dir}/quarantine", batch_id)
-        batch.unpersist()
+        try:
+            for sink, rows in (("parsed", L.scan_numeric_csv(batch)), ("quarantine", L.quarantine_numeric_csv(batch))):
+                _overwrite_batch(rows, f"{sink_dir}/{sink}", batch_id)
+                if after_write:
+                    after_write(sink, batch_id)
+            _overwrite_batch(batch.sparkSession.range(1), f"{sink_dir}/complete", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def parsed_lines(spark: SparkSession, sink_dir: str, sink: str = "parsed") -> DataFrame:
+    """The rows of ``parsed`` or ``quarantine`` from batches that both sinks hold."""
+    complete = read_batches(spark, f"{sink_dir}/complete", "id long, batch_id int", keep_batch=True)
+    rows = read_batches(spark, f"{sink_dir}/{sink}", PARSED_SCHEMAS[sink] + ", batch_id int", keep_batch=True)
+    return rows.join(F.broadcast(complete.select("batch_id")), "batch_id", "left_semi").drop("batch_id")  # one row a batch
+
+
 # ----------------------------------------------------------------- scoring
 
 
@@ -140,8 +165,8 @@ def timing_windows(
     A run received 24 hours or more after it was recorded is late: it is
     counted in ``n_late`` and not in the statistics.  Each batch writes its
     partial sums per (day of ``recorded_at``, script, dataset, phase) to
-    ``<sink>/partials`` and appends the windows that became final to
-    ``<sink>/final``.
+    ``<sink>/partials``, and to ``<sink>/final`` the windows that became final
+    or have new late runs.  Read that table with ``final_windows``.
     """
     # The watermark needs a TIMESTAMP column; the log's times carry no zone.
     arrival = runs.withColumn("_arrival", F.col("received_at").cast("timestamp"))
@@ -171,11 +196,12 @@ def timing_windows(
 
 
 def _finalise_windows(spark: SparkSession, batch: DataFrame, sink_dir: str, batch_id: int) -> None:
-    """Append the windows that can no longer receive an on-time run to ``<sink>/final``.
+    """Write the windows that can no longer receive an on-time run to ``<sink>/final``.
 
     Arrivals come in ``received_at`` order, so after this batch every on-time
     run is recorded later than (latest arrival - 24 h): windows ending by then
-    are final.  The cut-off of each batch is kept in ``<sink>/progress`` so a
+    are final.  Final windows that this batch brought late runs are written again.
+    The cut-off of each batch is kept in ``<sink>/progress`` so a
     replayed batch writes the same windows again.
     """
     latest = batch.agg(F.max("received_at")).first()[0]
@@ -195,7 +221,11 @@ def _finalise_windows(spark: SparkSession, batch: DataFrame, sink_dir: str, batc
         "window_start timestamp_ntz, script string, dataset string, phase string, n_runs long, "
         "n_late long, sum_seconds double, n_seconds long, batch_id long", keep_batch=True,
     ).where(F.col("batch_id") <= batch_id)
-    _overwrite_batch(_window_totals(partials.where(newly)), f"{sink_dir}/final", batch_id)
+    keys = ["window_start", "script", "dataset", "phase"]
+    late = batch.where(F.col("late") & (ends <= F.lit(before))).select(*[F.col(c).alias(f"_{c}") for c in keys]).distinct()
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    changed = partials.where(newly).unionByName(partials.where(ends <= F.lit(before)).join(late, same, "left_semi"))
+    _overwrite_batch(_window_totals(changed), f"{sink_dir}/final", batch_id)
 
 
 def _window_totals(partials: DataFrame) -> DataFrame:
@@ -222,12 +252,13 @@ def timing_window_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def final_windows(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Windows as appended when they became final (late runs after that are not in them)."""
-    return read_batches(
+    """Windows that no on-time run can change any more, with all late runs so far."""
+    written = read_batches(
         spark, f"{sink_dir}/final",
         "window_start timestamp_ntz, script string, dataset string, phase string, n_runs long, "
-        "n_late long, mean_seconds double",
+        "n_late long, mean_seconds double, batch_id int", keep_batch=True,
     )
+    return latest_per_key(written, ["window_start", "script", "dataset", "phase"])
 
 
 # -------------------------------------------------------- ranking archives
@@ -262,5 +293,12 @@ def ingest_rank_archives(
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def delivery_counts(expected: DataFrame, found: DataFrame, key: str) -> tuple[int, int, int, int]:
+    """How completely a sink holds the rows of ``expected``: rows expected, found, found twice and missing."""
+    n_found, n_keys = found.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
+    missing = expected.join(found.select(key), key, "left_anti").count()
+    return expected.count(), n_found, n_found - n_keys, missing
+
+
 def ingested_lines(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sink_dir}/lines").select("archive_id", "member", "line_no", "line")
