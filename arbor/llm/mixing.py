@@ -4,10 +4,9 @@ Every source gets a target number of words from its weight.  A document of a
 source is expected target / size times in the mix.  Those expected copies are
 summed up over the documents of the source in a fixed order, one random offset
 is added, and a document enters the mix once for each whole number its step
-crosses.  No document appears more often than its expectation rounded up.  The
-order runs through documents by length, and of a few random offsets each source
-uses the one that brings its words nearest to the target, so that one very long
-document does not decide how much of a small source is taken.
+crosses.  No document appears more often than its expectation rounded up, and each
+appears as often as expected on average.  The order runs through documents by
+length, so that every length is taken at the same rate.
 
 The running sums need no sorted pass over a source: documents are counted by
 length class and hash cell, classes and cells get their offset from the counts
@@ -28,7 +27,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3.0
 CELL_BITS = 10
 LENGTH_CLASSES = 8
-OFFSETS = 16
 
 
 def word_count(text: Column) -> Column:
@@ -74,11 +72,12 @@ def take_copies(rows: DataFrame, key: str, size: Column, seed: int = 0, weights:
     replaced.
     """
     rows = rows.drop("source_size", "target", "copies")
-    celled = rows.withColumns({
-        "_size": size,
-        "_hash": F.xxhash64(key, F.lit(seed)),
-        "_source": F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), "source")),
-    }).withColumns({
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    celled = rows.select(  # the row's own columns are kept apart from those used here
+        F.struct(*columns).alias("_row"), "source", F.col(key).alias("_key"), size.alias("_size"),
+        F.xxhash64(key, F.lit(seed)).alias("_hash"),
+        F.when(F.col("source").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), "source")).alias("_source"),
+    ).withColumns({
         "_class": F.floor(F.log2(F.col("_size") + 1) * LENGTH_CLASSES).cast("int"),
         "_cell": F.pmod("_hash", F.lit(1 << CELL_BITS)).cast("int"),
     })
@@ -102,25 +101,13 @@ def take_copies(rows: DataFrame, key: str, size: Column, seed: int = 0, weights:
     starts = counts.select(
         *cell, F.coalesce(F.sum("_rows").over(in_class), F.lit(0)).alias("_cell_before")
     ).join(plan, ["_source", "_class"])
-    number = F.row_number().over(Window.partitionBy(*cell).orderBy("_hash", key))
+    number = F.row_number().over(Window.partitionBy(*cell).orderBy("_hash", "_key"))
     placed = celled.withColumn("_number", number).join(starts, cell).withColumn(
         "_place", F.col("_class_before") + F.col("_cell_before") + F.col("_number"))
     offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
-    def copies(start: Column) -> Column:
-        reached = [F.floor(row * F.col("_expected") + start) for row in (F.col("_place"), F.col("_place") - 1)]
-        return (reached[0] - reached[1]).cast("int")
-
-    tried = [(offset + i) / OFFSETS for i in range(OFFSETS)]
-    misses = placed.groupBy("_source").agg(
-        F.first("target").alias("_target"), *[F.sum(F.col("_size") * copies(u)).alias(f"_taken{i}") for i, u in enumerate(tried)])
-    nearest = F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"_taken{i}") - F.col("_target")), u.alias("offset")) for i, u in enumerate(tried)]))
-    return (
-        placed.join(misses.select("_source", nearest["offset"].alias("_offset")), "_source")
-        .withColumn("copies", copies(F.col("_offset")))
-        .select(*[F.col(f"`{c}`") for c in rows.columns], "source_size", "target", "copies")
-    )
+    reached = [F.floor(row * F.col("_expected") + offset) for row in (F.col("_place"), F.col("_place") - 1)]
+    return placed.select("_row.*", "source_size", "target", (reached[0] - reached[1]).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:

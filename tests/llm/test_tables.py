@@ -86,6 +86,22 @@ def test_mix_meets_targets(spark):
     assert sorted((r.doc_id, r.copies) for r in again) == sorted((r.doc_id, r.copies) for r in taken)
 
 
+def test_copies_equal_a_plain_systematic_sample(spark):
+    rng = random.Random(8)
+    rows = [(i, rng.choice("ab"), rng.choice([0, 3, 40, 41, 900]), "kept") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, _size string")
+    taken = {r["doc_id"]: r for r in mixing.take_copies(docs, "doc_id", F.col("size"), seed=3).collect()}
+    hashes = {r[0]: r[1] for r in docs.select("doc_id", F.xxhash64("doc_id", F.lit(3))).collect()}
+    for source in "ab":
+        offset = spark.sql(f"SELECT pmod(xxhash64('+{source}', 3), {1 << 30}) / {float(1 << 30)}D").first()[0]
+        own = [r for r in rows if r[1] == source]
+        own.sort(key=lambda r: (int(np.floor(np.log2(r[2] + 1) * 8)), hashes[r[0]] % 1024, hashes[r[0]]))
+        expected = taken[own[0][0]]["target"] / sum(r[2] for r in own)
+        reached = [int(np.floor(i * expected + offset)) for i in range(len(own) + 1)]
+        assert [taken[r[0]]["copies"] for r in own] == [b - a for a, b in zip(reached, reached[1:])]
+    assert {r["_size"] for r in taken.values()} == {"kept"}
+
+
 def test_mix_of_odd_rows(spark):
     schema = "doc_id long, text string, source string"
     rows = [(1, None, "a"), (1, None, "a"), (2, "", None), (None, "one two", "b")]
