@@ -74,10 +74,15 @@ def build_vocabulary(df: DataFrame, columns: Sequence[str] = FLIGHT_CATEGORIES)
     pre-aggregated map-side, so the shuffle carries one row per value and
     partition, not one per input row, and the numbering itself is distributed.
     """
+    distinct = category_values(df.select(*columns), columns).select("column_name", "value").distinct()
+    return build_vocabulary_ids(distinct, columns)
+
+
+def build_vocabulary_ids(distinct: DataFrame, columns: Sequence[str] = FLIGHT_CATEGORIES, last: int = -1) -> DataFrame:
+    """The entries of ``build_vocabulary`` for distinct ``(column_name, value)`` rows, numbered on from ``last``."""
     from arbor.operators.rows import number_rows
     from arbor.session import reliable_checkpoint
 
-    distinct = category_values(df.select(*columns), columns).select("column_name", "value").distinct()
     order = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
     ranked = distinct.withColumn("_col_pos", order[F.col("column_name")])
     ids = number_rows(ranked, ["_col_pos", "value"], name="indicator_id")
@@ -86,7 +91,7 @@ def build_vocabulary(df: DataFrame, columns: Sequence[str] = FLIGHT_CATEGORIES)
         ids.select(
             "column_name",
             "value",
-            F.col("indicator_id").cast("int").alias("indicator_id"),
+            (F.col("indicator_id") + F.lit(last + 1)).cast("int").alias("indicator_id"),
             F.concat_ws("_", "column_name", "value").alias("indicator_name"),
         )
     )

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arbor.operators.encoding import FLIGHT_CATEGORIES
 from arbor.operators.metrics import log_loss_by, predicted_class, usable_scores
-from arbor.plans.models import RANKING_DATASET
+from arbor.operators.rows import running_total
+from arbor.plans.models import AIRLINE_DATASET, RANKING_DATASET
 from arbor.plans.prepare import prepared_ranking
 from arbor.session import output_dir, read_table
 
@@ -62,6 +64,44 @@ def calibration_table(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def flight_score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the airline models fail: predicted and observed delays, and how well scores separate them.
+
+    One row per model and segment: all scored flights, and each value of each
+    category column (null is a value).  ``auc`` is the share of pairs of a late
+    and a punctual flight in which the late one has the larger probability,
+    equal ones counting one half.  Pairs are never formed: flights are counted
+    by probability, and running totals over the probabilities, which spread a
+    large segment over many tasks, say how many punctual ones lie below.
+    """
+    scores = scored_with_models(spark, base_dir).where(F.col("reason").isNull() & (F.col("objective") == "binary"))
+    airline = read_table(spark, base_dir, "ensemble_models").where(F.col("dataset") == AIRLINE_DATASET).select("model_id")
+    flights = read_table(spark, base_dir, "flights").select(F.col("flight_id").alias("row_ref"), *FLIGHT_CATEGORIES)
+    # Adding 0.0 turns -0.0 into 0.0.
+    rows = scores.join(airline, "model_id", "left_semi").join(flights, "row_ref").withColumn("p", F.get("probs", 0) + F.lit(0.0))
+    parts = [("all", F.lit("all")), *((c, F.col(c).cast("string")) for c in FLIGHT_CATEGORIES)]
+    segments = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in parts]))
+    # Null values keep their place in joins by a key of their own.
+    key = F.when(F.col("segment.value").isNull(), "-").otherwise(F.concat(F.lit("+"), "segment.value"))
+    segment = ["model_id", "column_name", "key"]
+    late = F.sum((F.col("label") == 1).cast("long"))
+    counts = rows.select("model_id", "label", "p", segments.alias("segment")).groupBy(
+        "model_id", F.col("segment.column_name").alias("column_name"), key.alias("key"), "p"
+    ).agg(late.alias("late"), (F.count(F.lit(1)) - late).alias("punctual"))
+    through = running_total(counts, ["p"], "punctual", partition_by=segment, name="through")
+    below = F.col("through") - F.col("punctual") / 2
+    pairs = F.sum("late").cast("double") * F.sum("punctual")
+    n_rows = F.sum(F.col("late") + F.col("punctual"))
+    return through.groupBy(*segment).agg(
+        n_rows.alias("n_rows"),
+        (F.sum("late") / n_rows).alias("observed_rate"),
+        (F.sum(F.col("p") * (F.col("late") + F.col("punctual"))) / n_rows).alias("mean_probability"),
+        F.when(pairs > 0, F.try_divide(F.sum(F.col("late") * below), pairs)).alias("auc"),
+    ).select(
+        "model_id", "column_name", F.when(F.col("key") != "-", F.expr("substring(key, 2)")).alias("value"),
+        "n_rows", "observed_rate", "mean_probability", "auc")
+
+
 GAIN_PLACES = 10  # lines of a query that count for its gain
 
 
@@ -144,3 +184,30 @@ SELECT model_id, CAST(least(floor(10 * probs[1]), 9) AS INTEGER) AS bin,
 FROM u WHERE usable AND objective = 'binary'
 GROUP BY ALL
 """
+
+FLIGHT_SCORE_QUALITY_SQL = """
+WITH usable AS (
+    SELECT s.model_id, s.label, s.probs[1] AS p, f.*
+    FROM scored_rows s JOIN ensemble_models m USING (model_id) JOIN flights f ON f.flight_id = s.row_ref
+    WHERE m.objective = 'binary' AND m.dataset = 'airline-onehot' AND s.label IN (0, 1)
+      AND len(s.probs) = 1 AND s.probs[1] IS NOT NULL AND NOT isnan(s.probs[1])
+),
+segments AS (
+    SELECT model_id, 'all' AS column_name, 'all' AS value, label, p FROM usable
+    UNION ALL SELECT model_id, 'month', month, label, p FROM usable
+    UNION ALL SELECT model_id, 'day_of_month', day_of_month, label, p FROM usable
+    UNION ALL SELECT model_id, 'day_of_week', day_of_week, label, p FROM usable
+    UNION ALL SELECT model_id, 'unique_carrier', unique_carrier, label, p FROM usable
+    UNION ALL SELECT model_id, 'origin', origin, label, p FROM usable
+    UNION ALL SELECT model_id, 'dest', dest, label, p FROM usable
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY model_id, column_name, value ORDER BY p)
+              + (count(*) OVER (PARTITION BY model_id, column_name, value, p) - 1) / 2.0 AS place
+    FROM segments
+)
+SELECT model_id, column_name, value, count(*) AS n_rows, avg(label) AS observed_rate, avg(p) AS mean_probability,
+       (sum(place) FILTER (WHERE label = 1) - sum(label) * (sum(label) + 1) / 2.0)
+       / nullif(sum(label) * (count(*) - sum(label)), 0) AS auc
+FROM ranked GROUP BY model_id, column_name, value
+"""
