@@ -247,3 +247,16 @@ def test_copies_of_a_toxic_text_do_not_hide_other_insults(spark):
     assert (index.ids >= 1000).sum() <= 1
     judged = docs.where("doc_id < 1000").select("doc_id", toxicity.score_toxicity(F.col("text"), index, spark).alias("j"))
     assert all((r.j.score >= 0.5) == (r.doc_id % 4 == 0) for r in judged.collect())
+
+
+def test_every_term_of_the_examples_has_a_weight(spark):
+    rows = made_up_comments(100) + [(200, "onlyhere", 0), (201, None, 1)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    index = toxicity.build_index(docs, labels)
+    assert set(index.places) == {t for _, text, _ in rows for t in toxicity.terms_of(text)}
+    assert (index.weights > 0).all()
+    # A text is likest to itself, by the full cosine over all of its terms.
+    for doc_id, text, _ in rows[:20] + rows[-2:-1]:
+        at, likeness = index.nearest(*index.vector(text), 1)
+        assert index.ids[at[0]] == doc_id and likeness[0] == pytest.approx(1)
