@@ -46,12 +46,21 @@ BINS = 20
 CACHED_TEXTS = 10_000
 
 TERM = re.compile(r"[^\W\d_]+")
+# The Latin-1 characters that are letters, and blanks for all others.
+LATIN_LETTERS = bytes(c if TERM.match(chr(c)) else 32 for c in range(256))
 SCORE_TYPE = "struct<score:double,evidence:array<struct<doc_id:bigint,likeness:double,toxic:int>>>"
 
 
 def terms_of(text: str | None) -> list[str]:
     """Lower-cased words of letters."""
-    return TERM.findall(text.lower()) if text else []
+    if not text:
+        return []
+    text = text.lower()
+    try:
+        # The same words as the pattern finds, in a fraction of the time.
+        return text.encode("latin-1").translate(LATIN_LETTERS).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return TERM.findall(text)
 
 
 class ExampleIndex:

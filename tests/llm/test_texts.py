@@ -135,6 +135,14 @@ def test_nearest_examples_equal_a_full_scan():
         assert index.nearest(places, weights, 10)[1] == pytest.approx(best)
 
 
+def test_toxicity_terms_of_latin_texts_need_no_pattern(monkeypatch):
+    texts = ["".join(map(chr, range(256))), "Straße_7 ÉTÉ\u00a0l'an²x\x1cÿ", *filter(None, ODD), "ǅ ÿŸ été_2"]
+    expected = [toxicity.TERM.findall(text.lower()) for text in texts]
+    assert [toxicity.terms_of(text) for text in texts] == expected
+    monkeypatch.setattr(toxicity, "TERM", None)
+    assert toxicity.terms_of(texts[1]) == expected[1]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
