@@ -7,6 +7,8 @@ aggregations, the distributed row numbering).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from arbor.session import output_dir, read_table, reliable_checkpoint
 from arbor.sources import lines as L
 
 LINE_TABLES = ("collider_lines", "rank_lines", "flights")
+# Most flights, about, that one task sorts to group equal ones (some 150 bytes each).
+GROUPED_ROWS = 1_000_000
 
 
 # ------------------------------------------------------------------ scanning
@@ -192,8 +196,14 @@ def flight_label_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redelivered_flights(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of flights in one file whose nine data columns are equal (nulls equal)."""
+    """Groups of flights in one file whose nine data columns are equal (nulls equal).
+
+    Flights are stored in a few bytes each, so a part of a file as large as Spark gives to a
+    task can hold many millions.  They are dealt out first, as grouping sorts all rows of a task.
+    """
     flights = read_table(spark, base_dir, "flights")
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(flights.count() / GROUPED_ROWS))
+    flights = flights.select("flight_id", "line_no", "source_file", *E.FLIGHT_COLUMNS).repartition(parts, "flight_id")
     first = F.min(F.struct("line_no", "flight_id"))
     return (
         flights.groupBy("source_file", *E.FLIGHT_COLUMNS)
