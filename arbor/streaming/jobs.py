@@ -108,10 +108,15 @@ def score_flight_stream(
     flights: DataFrame, tables, model_id: int, sink_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Score arriving flights with one imported airline model; the model is
-    read and broadcast once, when the query starts."""
+    read and broadcast once, when the query starts.
+
+    The flights of a batch are dealt out first: a file that arrives is often one
+    task, and walking the trees takes far longer than reading it.
+    """
     from arbor.plans.models import score_flights
 
-    scored = score_flights(tables, flights, [model_id])
+    dealt = flights.repartition(flights.sparkSession.sparkContext.defaultParallelism, "flight_id")
+    scored = score_flights(tables, dealt, [model_id])
     writer = scored.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
     return _start(writer, checkpoint, available_now)
 

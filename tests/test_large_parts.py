@@ -2,9 +2,12 @@
 
 import contextlib
 import io
+import os
 
 from arbor.operators.encoding import FLIGHT_COLUMNS
 from arbor.plans import datasets
+from arbor.plans.models import ModelTables
+from arbor.streaming import jobs
 
 TEXT = "month day_of_month day_of_week unique_carrier origin dest dep_delayed_15min".split()
 
@@ -25,3 +28,21 @@ def test_equal_flights_are_grouped_in_parts_of_bounded_size(spark, scratch, monk
         found.explain()
     assert ", 15), REPARTITION_BY_NUM" in plan.getvalue()
     assert sorted(map(tuple, found.collect())) == [("a.csv", i, 3) for i in range(0, 30, 3)]
+
+
+def test_flights_of_one_arriving_file_are_scored_by_several_tasks(spark, scratch):
+    flights = _flights(spark, 200)
+    flights.coalesce(1).write.parquet(f"{scratch}/landing")
+    models = spark.createDataFrame(
+        [(1, "airline-onehot", "strict", "binary", 2, 0.5, ["distance"])],
+        "model_id long, dataset string, format string, objective string, n_classes int, base_score double, feature_names array<string>")
+    nodes = spark.createDataFrame(
+        [(1, 0, 0, 0, 0, 30.0, 1, 2, True, None), (1, 0, 0, 1, None, None, None, None, None, -1.0),
+         (1, 0, 0, 2, None, None, None, None, None, 1.0)],
+        "model_id long, tree_id int, class_id int, node_id int, feature int, threshold double, left int, right int, "
+        "missing_left boolean, leaf_value double")
+    stream = spark.readStream.schema(flights.schema).parquet(f"{scratch}/landing")
+    jobs.score_flight_stream(stream, ModelTables(models, nodes), 1, f"{scratch}/sink", f"{scratch}/checkpoint").awaitTermination()
+    assert len([f for f in os.listdir(f"{scratch}/sink") if f.endswith(".parquet")]) > 1
+    scored = {r["flight_id"]: r["prediction"] for r in spark.read.parquet(f"{scratch}/sink").collect()}
+    assert scored == {i: int(i // 3 >= 30) for i in range(200)}
